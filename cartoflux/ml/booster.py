@@ -1,0 +1,263 @@
+"""A compact histogram gradient-boosted tree learner that runs inside one Spark task.
+
+Grid searches fit hundreds of small models; Spark schedules each fit as a task
+(see :mod:`cartoflux.ml.search`) and this module does the arithmetic of one fit
+with numpy.  It follows the second-order boosting scheme of Chen and Guestrin
+(2016): per-feature quantile bins, level-wise growth to a fixed depth, split gain
+``G_L^2/(H_L+l) + G_R^2/(H_R+l) - G^2/(H+l)``, leaf weight ``-G/(H+l)`` scaled
+by the learning rate, and a column sample drawn once per tree.
+
+Losses: binary logistic and multiclass softmax (one tree per class per round).
+
+A fitted model is a list of flat node arrays with thresholds in raw feature
+units, so scoring needs no bin tables and is plain vectorised numpy.
+"""
+
+from __future__ import annotations
+
+import pickle
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    learning_rate: float = 0.1
+    max_depth: int = 6
+    n_estimators: int = 100
+    colsample_bytree: float = 1.0
+    reg_lambda: float = 1.0
+    gamma: float = 0.0
+    min_child_weight: float = 1.0
+    n_bins: int = 64
+    n_classes: int = 2
+    seed: int = 0
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(x.shape[0], dtype=np.int64)
+        for _ in range(64):
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            rows = np.nonzero(inner)[0]
+            go_left = x[rows, f[rows]] < self.threshold[node[rows]]
+            node[rows] = np.where(go_left, self.left[node[rows]], self.right[node[rows]])
+        return self.value[node]
+
+
+@dataclass
+class BoostedModel:
+    params: BoostParams
+    base_score: np.ndarray
+    rounds: list[list[Tree]] = field(default_factory=list)
+
+    def margins(self, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
+        """Raw scores ``(rows, outputs)`` using the first ``n_trees`` rounds."""
+        out = np.tile(self.base_score, (x.shape[0], 1))
+        for trees in self.rounds[: n_trees or len(self.rounds)]:
+            for k, tree in enumerate(trees):
+                out[:, k] += tree.predict(x)
+        return out
+
+    def predict_proba(self, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
+        m = self.margins(x, n_trees)
+        if self.params.n_classes == 2:
+            p1 = 1.0 / (1.0 + np.exp(-m[:, 0]))
+            return np.column_stack([1.0 - p1, p1])
+        m = m - m.max(axis=1, keepdims=True)
+        e = np.exp(m)
+        return e / e.sum(axis=1, keepdims=True)
+
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(self, protocol=pickle.HIGHEST_PROTOCOL)
+
+    @staticmethod
+    def from_bytes(blob: bytes) -> BoostedModel:
+        return pickle.loads(blob)
+
+
+def _bin_edges(x: np.ndarray, n_bins: int) -> list[np.ndarray]:
+    qs = np.linspace(0.0, 1.0, n_bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, j], qs)) for j in range(x.shape[1])]
+
+
+def _binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    out = np.empty(x.shape, dtype=np.int32)
+    for j, e in enumerate(edges):
+        out[:, j] = np.searchsorted(e, x[:, j], side="right")
+    return out
+
+
+def _histograms(keys: np.ndarray, slot: np.ndarray, grad: np.ndarray, hess: np.ndarray, n_slots: int, width: int):
+    """Per-slot gradient and hessian histograms ``(slots, features, bins)`` for the given rows."""
+    flat = (slot[:, None] * width + keys).ravel()
+    n_f = keys.shape[1]
+    size = n_slots * width
+    hg = np.bincount(flat, weights=np.repeat(grad, n_f), minlength=size)
+    hh = np.bincount(flat, weights=np.repeat(hess, n_f), minlength=size)
+    return hg, hh
+
+
+def _grow_tree(
+    bins: np.ndarray,
+    edges: list[np.ndarray],
+    features: np.ndarray,
+    grad: np.ndarray,
+    hess: np.ndarray,
+    p: BoostParams,
+) -> tuple[Tree, np.ndarray]:
+    """Grow one tree level by level; returns the tree and each row's leaf value.
+
+    Only the smaller child of each split is histogrammed; its sibling is the
+    parent's histogram minus it, which halves the work per level.
+    """
+    n = bins.shape[0]
+    nb = p.n_bins
+    lam = p.reg_lambda
+    n_f = len(features)
+    width = n_f * nb
+    keys = (np.arange(n_f)[None, :] * nb + bins[:, features]).astype(np.int64)
+    n_edges = np.array([len(edges[f]) for f in features])
+    max_nodes = 2 ** (p.max_depth + 1)
+    feat = np.full(max_nodes, -1, dtype=np.int64)
+    thr = np.zeros(max_nodes)
+    left = np.full(max_nodes, -1, dtype=np.int64)
+    right = np.full(max_nodes, -1, dtype=np.int64)
+    g_sum = np.zeros(max_nodes)
+    h_sum = np.zeros(max_nodes)
+    g_sum[0], h_sum[0] = grad.sum(), hess.sum()
+    n_nodes = 1
+    node_of_row = np.zeros(n, dtype=np.int64)
+    active = np.array([0], dtype=np.int64)
+    hg, hh = _histograms(keys, np.zeros(n, dtype=np.int64), grad, hess, 1, width)
+    hg, hh = hg.reshape(1, n_f, nb), hh.reshape(1, n_f, nb)
+    usable = np.arange(nb - 1)[None, None, :] < n_edges[None, :, None]
+    for depth in range(p.max_depth):
+        cg = hg.cumsum(axis=2)[:, :, :-1]
+        ch = hh.cumsum(axis=2)[:, :, :-1]
+        gt = g_sum[active][:, None, None]
+        ht = h_sum[active][:, None, None]
+        gr, hr = gt - cg, ht - ch
+        ok = (ch >= p.min_child_weight) & (hr >= p.min_child_weight) & usable
+        gain = cg * cg / (ch + lam) + gr * gr / (hr + lam) - gt * gt / (ht + lam)
+        gain = np.where(ok, gain, -np.inf).reshape(active.size, -1)
+        best = gain.argmax(axis=1)
+        best_gain = gain[np.arange(active.size), best]
+        split = np.isfinite(best_gain) & (best_gain > p.gamma)
+        if not split.any():
+            break
+        ai = np.nonzero(split)[0]
+        nodes = active[ai]
+        fi, b = np.divmod(best[ai], nb - 1)
+        f = features[fi]
+        k = nodes.size
+        lid = n_nodes + 2 * np.arange(k)
+        rid = lid + 1
+        n_nodes += 2 * k
+        feat[nodes] = f
+        thr[nodes] = [edges[ff][bb] for ff, bb in zip(f, b)]
+        left[nodes], right[nodes] = lid, rid
+        g_sum[lid], h_sum[lid] = cg[ai, fi, b], ch[ai, fi, b]
+        g_sum[rid], h_sum[rid] = gr[ai, fi, b], hr[ai, fi, b]
+        split_of_node = np.full(n_nodes, -1, dtype=np.int64)
+        split_of_node[nodes] = np.arange(k)
+        j_all = split_of_node[node_of_row]
+        moving = np.nonzero(j_all >= 0)[0]
+        j = j_all[moving]
+        go_left = bins[moving, f[j]] <= b[j]
+        node_of_row[moving] = np.where(go_left, lid[j], rid[j])
+        if depth == p.max_depth - 1:
+            break
+        n_left = np.bincount(j[go_left], minlength=k)
+        n_right = np.bincount(j[~go_left], minlength=k)
+        small_is_left = n_left <= n_right
+        small_node = np.where(small_is_left, lid, rid)
+        slot_of_small = np.full(n_nodes, -1, dtype=np.int64)
+        slot_of_small[small_node] = np.arange(k)
+        s_all = slot_of_small[node_of_row[moving]]
+        sel = s_all >= 0
+        rows = moving[sel]
+        sg, sh = _histograms(keys[rows], s_all[sel], grad[rows], hess[rows], k, width)
+        sg, sh = sg.reshape(k, n_f, nb), sh.reshape(k, n_f, nb)
+        big_g, big_h = hg[ai] - sg, hh[ai] - sh
+        pick = small_is_left[:, None, None]
+        hg = np.concatenate([np.where(pick, sg, big_g), np.where(pick, big_g, sg)])
+        hh = np.concatenate([np.where(pick, sh, big_h), np.where(pick, big_h, sh)])
+        active = np.concatenate([lid, rid])
+        # A node whose hessian cannot fill two children is a leaf already.
+        can_split = h_sum[active] >= 2.0 * p.min_child_weight
+        if not can_split.all():
+            active, hg, hh = active[can_split], hg[can_split], hh[can_split]
+        if active.size == 0:
+            break
+    value = np.where(feat[:n_nodes] < 0, -g_sum[:n_nodes] / (h_sum[:n_nodes] + lam) * p.learning_rate, 0.0)
+    tree = Tree(feat[:n_nodes], thr[:n_nodes], left[:n_nodes], right[:n_nodes], value)
+    return tree, value[node_of_row]
+
+
+def fit(x: np.ndarray, y: np.ndarray, p: BoostParams) -> BoostedModel:
+    """Fit ``p.n_estimators`` rounds on features ``x`` and integer labels ``y``."""
+    rng = np.random.default_rng(p.seed)
+    x = np.asarray(x, dtype=np.float64)
+    y = np.asarray(y).astype(np.int64)
+    edges = _bin_edges(x, p.n_bins)
+    bins = _binned(x, edges)
+    d = x.shape[1]
+    k_out = 1 if p.n_classes == 2 else p.n_classes
+    n_cols = max(1, int(round(p.colsample_bytree * d)))
+    if p.n_classes == 2:
+        base = np.array([0.0])
+    else:
+        base = np.zeros(k_out)
+    model = BoostedModel(p, base)
+    margin = np.tile(base, (x.shape[0], 1))
+    onehot = np.eye(k_out)[y] if k_out > 1 else None
+    for _ in range(p.n_estimators):
+        cols = np.sort(rng.choice(d, size=n_cols, replace=False)) if n_cols < d else np.arange(d)
+        if k_out == 1:
+            prob = 1.0 / (1.0 + np.exp(-margin[:, 0]))
+            grads = [(prob - y, np.maximum(prob * (1.0 - prob), 1e-16))]
+        else:
+            m = margin - margin.max(axis=1, keepdims=True)
+            e = np.exp(m)
+            prob = e / e.sum(axis=1, keepdims=True)
+            grads = [
+                (prob[:, k] - onehot[:, k], np.maximum(2.0 * prob[:, k] * (1.0 - prob[:, k]), 1e-16))
+                for k in range(k_out)
+            ]
+        trees = []
+        for k, (g, h) in enumerate(grads):
+            tree, leaf_values = _grow_tree(bins, edges, cols, g, h, p)
+            margin[:, k] += leaf_values
+            trees.append(tree)
+        model.rounds.append(trees)
+    return model
+
+
+def roc_auc(labels: np.ndarray, scores: np.ndarray) -> float | None:
+    """Exact ROC area: share of (positive, negative) pairs ordered right, ties counting one half."""
+    labels = np.asarray(labels)
+    scores = np.asarray(scores, dtype=np.float64)
+    pos = labels == 1
+    n_pos, n_neg = int(pos.sum()), int((~pos).sum())
+    if n_pos == 0 or n_neg == 0:
+        return None
+    order = np.argsort(scores, kind="mergesort")
+    s = scores[order]
+    ranks = np.empty(len(s))
+    _, first, counts = np.unique(s, return_index=True, return_counts=True)
+    avg = first + (counts + 1) / 2.0
+    ranks[order] = np.repeat(avg, counts)
+    r_pos = ranks[pos].sum()
+    return float((r_pos - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg))

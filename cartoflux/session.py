@@ -51,3 +51,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path below the checkpoint root."""
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
+
+
+_SHIPPED_KEY = "cartoflux.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Deployments normally ship it with ``--py-files``; when the checkpoint root
+    is a local or mounted folder, the package is zipped there once per
+    session and added with ``addPyFile`` so Python tasks can import it.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import importlib.util
+    import os
+    import zipfile
+
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        return
+    pkg_dir = os.path.dirname(importlib.util.find_spec("cartoflux").origin)
+    folder = os.path.join(local, "py", uuid.uuid4().hex)
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "cartoflux.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
