@@ -36,15 +36,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming state or stage intermediate tables
-    write below it, so every executor can read what another one wrote.
+    write below it, so every executor can read what another one wrote.  When
+    the setting is absent, a ``_checkpoints`` folder below the SQL warehouse
+    is used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        # Unset: fall back to a folder below the session's warehouse, which a
+        # cluster keeps on shared storage, and register it for RDD checkpoints.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
