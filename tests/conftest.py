@@ -38,6 +38,14 @@ def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    path = os.path.join(data_dir, "odd")
+    if not os.path.exists(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
