@@ -1,0 +1,46 @@
+"""Scalar lookups through a broadcast mapping, for user-supplied tables.
+
+A mapping that must be consulted per row (codes to labels, ids to regions)
+is shipped once per executor as a broadcast variable and applied in Arrow
+batches by a Pandas UDF.  Its size is measured on the driver first; mappings
+above the limit should be joined as DataFrames instead.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Mapping
+
+import pandas as pd
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+class LookupTooLarge(ValueError):
+    """The mapping is over the broadcast limit; join it as a DataFrame instead."""
+
+
+def broadcast_lookup(
+    spark: SparkSession,
+    mapping: Mapping,
+    return_type: T.DataType = T.StringType(),
+    limit_bytes: int = DEFAULT_LIMIT_BYTES,
+):
+    """A function ``f(column) -> Column`` giving ``mapping[value]``, or null when absent."""
+    size = len(pickle.dumps(dict(mapping), protocol=pickle.HIGHEST_PROTOCOL))
+    if size > limit_bytes:
+        raise LookupTooLarge(f"mapping is {size} bytes, over the {limit_bytes}-byte broadcast limit")
+    shipped = spark.sparkContext.broadcast(dict(mapping))
+
+    @F.pandas_udf(return_type)
+    def lookup(keys: pd.Series) -> pd.Series:
+        table = shipped.value
+        return keys.map(lambda k: table.get(k))
+
+    def apply(col: str | Column) -> Column:
+        return lookup(F.col(col) if isinstance(col, str) else col)
+
+    return apply
