@@ -24,9 +24,17 @@ BIGUNIFORM_SEED = 50
 DEFAULT_SEED = 7
 
 
+ROWS_PER_SLICE = 1_000_000
+
+
+def default_slices(spark: SparkSession, n: int) -> int:
+    """Enough slices to keep every core busy and each slice near a million rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_SLICE))
+
+
 def id_range(spark: SparkSession, n: int, slices: int | None = None) -> DataFrame:
-    """Ids ``0..n-1`` as column ``id`` in ``slices`` partitions."""
-    return spark.range(0, n, 1, slices or spark.sparkContext.defaultParallelism)
+    """Ids ``0..n-1`` as column ``id`` in ``slices`` partitions (by default sized to ``n``)."""
+    return spark.range(0, n, 1, slices or default_slices(spark, n))
 
 
 def readings_count(spark: SparkSession, root: str) -> int:
