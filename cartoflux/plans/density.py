@@ -279,3 +279,27 @@ WITH cls AS ({CHOROPLETH_CLASSES_SQL})
 SELECT c.region_id, c.name, cls.number_of_hospitals, cls.colour_class, {_albers_sql('c.geometry')} AS geometry
 FROM county_shapes c JOIN cls ON c.region_id = cls.region_id
 """
+
+
+def facility_counts_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Facility points per state, through their county, for the state layer of the map.
+
+    Points are counted per county first (combined map-side), so only one row
+    per county reaches the state roll-up; points outside every county drop out.
+    """
+    counties = tables.county_shapes(spark, root).select("region_id", "state_id")
+    per_county = dn.count_by_region(facility_points(spark, root)).where(F.col("region_id").isNotNull())
+    per_state = per_county.join(counties, "region_id").groupBy("state_id").agg(
+        F.sum("number_of_hospitals").cast("long").alias("number_of_hospitals")
+    )
+    states = tables.state_shapes(spark, root).select("state_id", "stusps", "name")
+    return states.join(per_state, "state_id").select("state_id", "stusps", "name", "number_of_hospitals")
+
+
+FACILITY_COUNTS_BY_STATE_SQL = f"""
+SELECT s.state_id, s.stusps, s.name, CAST(sum(f.number_of_hospitals) AS BIGINT) AS number_of_hospitals
+FROM ({FACILITY_COUNT_BY_REGION_SQL}) f
+JOIN county_shapes c ON c.region_id = f.region_id
+JOIN state_shapes s ON s.state_id = c.state_id
+GROUP BY s.state_id, s.stusps, s.name
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartoflux.operators.history import latest_versions
 from cartoflux.session import shared_path
@@ -21,3 +22,50 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY type, id ORDER BY version DESC) AS rn FROM map_history)
 WHERE rn = 1 AND visible
 """
+
+
+def history_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per changeset: its editor, comment and what it changed in the history.
+
+    Re-delivered history rows are removed first by shuffling on the full version
+    key, which spreads evenly even when one changeset holds many rows; the
+    per-changeset counts are then combined map-side.  Changesets without
+    history rows report zeros.
+    """
+    history = tables.map_history(spark, root).select("changeset", "type", "id", "version", "visible")
+    versions = history.dropDuplicates(["changeset", "type", "id", "version"])
+    per_changeset = versions.groupBy("changeset").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("type", "id").alias("entities"),
+        F.sum(F.when(~F.col("visible"), 1).otherwise(0)).cast("long").alias("deletions"),
+        F.sum(F.when(F.col("type") == "node", 1).otherwise(0)).cast("long").alias("node_versions"),
+        F.sum(F.when(F.col("type") == "way", 1).otherwise(0)).cast("long").alias("way_versions"),
+        F.sum(F.when(F.col("type") == "relation", 1).otherwise(0)).cast("long").alias("relation_versions"),
+    )
+    changesets = tables.map_changesets(spark, root).select(
+        "id", "user", "created_at", F.col("tags").getItem("comment").alias("comment")
+    )
+    joined = changesets.join(per_changeset, changesets["id"] == per_changeset["changeset"], "left")
+    counts = ["versions", "entities", "deletions", "node_versions", "way_versions", "relation_versions"]
+    return joined.select(
+        F.col("id").alias("changeset"), "user", "created_at", "comment",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+
+
+HISTORY_CHANGE_SUMMARY_SQL = """
+WITH v AS (SELECT DISTINCT changeset, type, id, version, visible FROM map_history),
+p AS (
+  SELECT changeset, count(*) AS versions, count(DISTINCT (type, id)) AS entities,
+    sum(CASE WHEN NOT visible THEN 1 ELSE 0 END) AS deletions,
+    sum(CASE WHEN type = 'node' THEN 1 ELSE 0 END) AS node_versions,
+    sum(CASE WHEN type = 'way' THEN 1 ELSE 0 END) AS way_versions,
+    sum(CASE WHEN type = 'relation' THEN 1 ELSE 0 END) AS relation_versions
+  FROM v GROUP BY changeset)
+SELECT c.id AS changeset, c.user, c.created_at, c.tags['comment'] AS comment,
+  CAST(coalesce(p.versions, 0) AS BIGINT) AS versions, CAST(coalesce(p.entities, 0) AS BIGINT) AS entities,
+  CAST(coalesce(p.deletions, 0) AS BIGINT) AS deletions, CAST(coalesce(p.node_versions, 0) AS BIGINT) AS node_versions,
+  CAST(coalesce(p.way_versions, 0) AS BIGINT) AS way_versions,
+  CAST(coalesce(p.relation_versions, 0) AS BIGINT) AS relation_versions
+FROM map_changesets c LEFT JOIN p ON c.id = p.changeset
+"""

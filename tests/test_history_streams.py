@@ -25,6 +25,11 @@ def test_latest_versions_odd(spark, odd_dir, scratch_dir):
     assert_same(df, odd_dir, hi.HISTORY_LATEST_VERSIONS_SQL)
 
 
+def test_change_summary(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same(hi.history_change_summary(spark, root), root, hi.HISTORY_CHANGE_SUMMARY_SQL)
+
+
 def _land_in_parts(df, folder, parts, order):
     """Write ``df`` as ``parts`` files arriving one per folder, in a shuffled order."""
     chunks = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
