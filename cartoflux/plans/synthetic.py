@@ -284,5 +284,5 @@ def sql_generator_functions(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(
         "SELECT id, randomUUID() AS uuid, randomString() AS words, randomCountry() AS country, "
         "randomTemperature() AS temperature, strangeOffset() AS offset "
-        f"FROM range(0, {int(n)})"
+        f"FROM range(0, {int(n)}, 1, {default_slices(spark, int(n))})"
     )
