@@ -135,6 +135,17 @@ def index_size_bytes(index: DataFrame) -> int:
     return int(cells * 32 + cands * _CANDIDATE_BYTES + edges * _EDGE_BYTES)
 
 
+_SIZES: dict[tuple, int] = {}
+
+
+def _measured_size(index: DataFrame, regions: DataFrame, cell: float, key: str) -> int:
+    """Index size, measured once per application and boundary plan."""
+    sig = (regions.sparkSession.sparkContext.applicationId, regions.semanticHash(), cell, key)
+    if sig not in _SIZES:
+        _SIZES[sig] = index_size_bytes(index)
+    return _SIZES[sig]
+
+
 def _on_edge(e: Column, x: Column, y: Column) -> Column:
     return (
         (F.least(e["x1"], e["x2"]) <= x)
@@ -191,7 +202,7 @@ def assign_regions(
     """
     size = float(cell_degrees)
     idx = index if index is not None else build_region_index(regions, size, key)
-    if broadcast_limit is not None and index_size_bytes(idx) <= broadcast_limit:
+    if broadcast_limit is not None and _measured_size(idx, regions, size, key) <= broadcast_limit:
         idx = F.broadcast(idx)
     px, py = F.col(x).cast("double"), F.col(y).cast("double")
     cells = points.withColumns({"_px": px, "_py": py}).withColumns(
