@@ -7,10 +7,9 @@ The extraction has two branches that are unioned as a bag:
   coordinates;
 * node branch - every node inside a fixed longitude/latitude box.
 
-By default the job keeps the original program's literal behaviour: the node
-branch has no tag test, ways are not clipped to the box, ways resolve only
-through medical nodes and nothing is deduplicated.  Each of those choices is a
-keyword option of :func:`extract_facilities`.
+By default the node branch has no tag test, ways are not clipped to the box,
+ways resolve only through medical nodes and nothing is deduplicated.  Each of
+those choices is a keyword option of :func:`extract_facilities`.
 
 Scale notes: both sides of the way-to-node join are filtered before the join
 (the kind filter and the box are pushed into the Parquet scan; the tag test runs
