@@ -12,14 +12,17 @@ Plan:
 2. For each cell a part keeps only the edges that can decide a point in that
    cell: edges overlapping the cell's latitude band and reaching east of the
    cell's west side (a horizontal ray cast eastwards meets no other edge).
-3. The index has one row per cell holding its candidate parts sorted by ordinal.
-4. Points join the index on their cell.  One index row per cell keeps the point
+3. A part that no edge touches inside a cell covers all of it or none of it;
+   that is decided once at the cell centre, the outside case is dropped and the
+   inside case is kept as a ``full`` candidate without edges.
+4. The index has one row per cell holding its candidate parts sorted by ordinal.
+5. Points join the index on their cell.  One index row per cell keeps the point
    count unchanged.  The index depends on the boundaries only, never on the
    number of points; it is broadcast when its measured size is under a limit,
    otherwise both sides shuffle on the cell and adaptive execution splits hot
    cells.
-5. A native higher-order-function test per point picks the first candidate whose
-   edges contain the point or are crossed an odd number of times by the ray
+6. A native higher-order-function test per point picks the first candidate that
+   is full or whose edges contain the point or are crossed an odd number of times by the ray
    (even-odd handles holes and multi-part shapes).
 
 No Python runs per point: the whole test is Catalyst expressions.
@@ -34,6 +37,7 @@ DEFAULT_CELL_DEGREES = 0.5
 # Largest index, in estimated bytes, that is shipped to every executor.
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _EDGE_BYTES = 48
+_EDGE_LIST = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 _CANDIDATE_BYTES = 96
 
 
@@ -113,10 +117,29 @@ def build_region_index(
         .groupBy("cx", "cy", "ordinal", key, "part", "minx", "maxx", "miny", "maxy")
         .agg(F.collect_list("edge").alias("edges"))
     )
-    return cell_edges.groupBy("cx", "cy").agg(
+    # A cell that no edge of the part touches is wholly inside or wholly outside
+    # it: decide once at the cell centre and drop the edges (and the outside
+    # candidates), so points there need no ring test at all.
+    x0, y0 = F.col("cx") * F.lit(size), F.col("cy") * F.lit(size)
+    x1, y1 = x0 + F.lit(size), y0 + F.lit(size)
+    touches = F.exists(
+        "edges",
+        lambda e: (F.least(e["x1"], e["x2"]) <= x1)
+        & (F.greatest(e["x1"], e["x2"]) >= x0)
+        & (F.least(e["y1"], e["y2"]) <= y1)
+        & (F.greatest(e["y1"], e["y2"]) >= y0),
+    )
+    centre_inside = covers(F.col("edges"), x0 + F.lit(size / 2), y0 + F.lit(size / 2))
+    resolved = (
+        cell_edges.withColumn("_touches", touches)
+        .withColumn("full", ~F.col("_touches") & centre_inside)
+        .where(F.col("_touches") | F.col("full"))
+        .withColumn("edges", F.when(F.col("full"), F.array().cast(_EDGE_LIST)).otherwise(F.col("edges")))
+    )
+    return resolved.groupBy("cx", "cy").agg(
         F.sort_array(
             F.collect_list(
-                F.struct("ordinal", "part", key, "minx", "maxx", "miny", "maxy", "edges")
+                F.struct("ordinal", "part", key, "minx", "maxx", "miny", "maxy", "full", "edges")
             )
         ).alias("candidates")
     )
@@ -173,11 +196,14 @@ def covers(edges: Column, x: Column, y: Column) -> Column:
 def _first_covering(candidates: Column, x: Column, y: Column) -> Column:
     hits = F.filter(
         candidates,
-        lambda c: (c["minx"] <= x)
-        & (x <= c["maxx"])
-        & (c["miny"] <= y)
-        & (y <= c["maxy"])
-        & covers(c["edges"], x, y),
+        lambda c: c["full"]
+        | (
+            (c["minx"] <= x)
+            & (x <= c["maxx"])
+            & (c["miny"] <= y)
+            & (y <= c["maxy"])
+            & covers(c["edges"], x, y)
+        ),
     )
     return F.get(hits, 0)
 
