@@ -9,7 +9,6 @@ tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartoflux.functions.tags import matching_entries, tag_count, tags_empty, tag_value_in
 from cartoflux.operators import extraction as ex
@@ -131,11 +130,12 @@ FROM map_entities
 """
 
 
-def facility_extraction(spark: SparkSession, root: str, preview_rows: int = 0) -> DataFrame:
-    """The whole extraction job with the literal defaults.
+def facility_extraction(spark: SparkSession, root: str, preview_rows: int = 20) -> DataFrame:
+    """The whole extraction job with the default options.
 
     Opens the history and changeset tables as well (schema checks only; no
-    column of theirs is used), and optionally prints the first rows untruncated.
+    column of theirs is used) and prints the first ``preview_rows`` result rows
+    untruncated (none when 0).
     """
     entities = tables.map_entities(spark, root)
     tables.map_history(spark, root)
@@ -198,9 +198,3 @@ COORDINATES_TO_FLOAT_SQL = f"""
 SELECT id, type, tags, CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon
 FROM ({FACILITY_EXTRACTION_SQL})
 """
-
-
-def flat_facility_extraction(spark: SparkSession, root: str) -> DataFrame:
-    """Extraction with ``tags`` flattened to its ``amenity`` value, for quick inspection."""
-    points = ex.extract_facilities(tables.map_entities(spark, root))
-    return points.select("id", "type", F.col("tags").getItem("amenity").alias("amenity"), "lat", "lon")

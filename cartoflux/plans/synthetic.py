@@ -217,7 +217,7 @@ def synthetic_ranking(
     zone: str | None = None,
     seed: int = DEFAULT_SEED,
     n_show: int = 20,
-    preview_rows: int = 0,
+    preview_rows: int = 20,
 ) -> DataFrame:
     """The whole synthetic job: generate, rank within country, keep the rows of highest rank.
 
