@@ -43,4 +43,4 @@ def history_latest_stream(
     out = out or shared_path(spark, "streams", "snapshot")
     checkpoint = checkpoint or f"{out}_checkpoint"
     ms.run_history_stream(spark, ms.table_glob(root, "map_history"), out, checkpoint)
-    return spark.read.parquet(out)
+    return ms.read_snapshot(spark, out)

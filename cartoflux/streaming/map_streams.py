@@ -12,8 +12,8 @@
   micro-batch replaces the counts table with the current totals.
 * :func:`run_history_stream` - history rows in any order; a stateful aggregate
   keeps, per entity, the row of highest version (deletions included, so a
-  deletion arriving first keeps older versions out); each micro-batch rewrites
-  the snapshot table with the live entities.
+  deletion arriving first keeps older versions out); each micro-batch writes
+  only the entities it changed, and periodic compaction folds them into a base.
 
 All progress and state live in checkpoint folders below the shared checkpoint
 root; a stopped query restarts from its checkpoint with nothing lost or
@@ -22,6 +22,7 @@ applied twice.  ``availableNow`` triggers process what has arrived and stop.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,25 +94,97 @@ def run_counts_stream(
     return writer.start()
 
 
-def _live_rows(path: str, columns: list[str]):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        live = batch.select(*ENTITY_KEY, "_row.*").where(F.col("visible")).select(*columns)
-        live.write.mode("overwrite").parquet(path)
+def _changes_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_changes"
+
+
+def _bases_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_base"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Highest version per entity, deletions kept as rows."""
+    others = [c for c in columns if c not in ENTITY_KEY]
+    latest = rows.groupBy(*ENTITY_KEY).agg(F.max_by(F.struct(*others), F.col("version")).alias("_row"))
+    return latest.select(*ENTITY_KEY, "_row.*").select(*columns)
+
+
+def _base_and_changes(spark: SparkSession, table: str, upto: int | None = None):
+    """The newest compacted base (at most ``upto``) and the change batches after it."""
+    bases = _read_or_none(spark, _bases_path(table))
+    changes = _read_or_none(spark, _changes_path(table))
+    if upto is not None and changes is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    base_id = None
+    if bases is not None:
+        candidates = bases if upto is None else bases.where(F.col("upto") <= upto)
+        base_id = candidates.agg(F.max("upto")).first()[0]
+    base = None if base_id is None else bases.where(F.col("upto") == base_id).drop("upto")
+    if changes is not None and base_id is not None:
+        changes = changes.where(F.col("batch_id") > base_id)
+    if changes is not None:
+        changes = changes.drop("batch_id")
+    return base, changes
+
+
+def read_snapshot(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
+    """The live entities of a snapshot table kept by :func:`run_history_stream`."""
+    columns = columns or MAP_ENTITY_SCHEMA.fieldNames()
+    base, changes = _base_and_changes(spark, table)
+    parts = [d.select(*columns) for d in (base, changes) if d is not None]
+    if not parts:
+        return spark.createDataFrame([], MAP_ENTITY_SCHEMA).select(*columns)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest_rows(rows, columns).where(F.col("visible"))
+
+
+def _upsert_changes(table: str, columns: list[str], compact_every: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select(*ENTITY_KEY, "_row.*").select(*columns)
+        changed.write.mode("overwrite").parquet(f"{_changes_path(table)}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            base, changes = _base_and_changes(spark, table, upto=batch_id)
+            parts = [d.select(*columns) for d in (base, changes) if d is not None]
+            rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            _latest_rows(rows, columns).write.mode("overwrite").parquet(f"{_bases_path(table)}/upto={batch_id}")
 
     return write
 
 
 def run_history_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    once: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Keep the current snapshot in table ``out`` up to date from streamed history rows."""
+    """Keep the snapshot table ``out`` up to date from streamed history rows.
+
+    The state store keeps the highest-version row of every entity.  In update
+    mode each micro-batch emits only the entities it touched; they are written
+    as that batch's change set (replacing it if the batch is replayed after a
+    restart), deletions included.  Every ``compact_every`` batches the latest
+    base and the changes since are merged into a new base.  Read the live
+    snapshot with :func:`read_snapshot`.
+    """
     history = read_stream(spark, source, max_files=max_files)
     others = [c for c in history.columns if c not in ENTITY_KEY]
     latest = history.groupBy(*ENTITY_KEY).agg(F.max_by(F.struct(*others), F.col("version")).alias("_row"))
     writer = (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_live_rows(out, history.columns))
+        .foreachBatch(_upsert_changes(out, history.columns, compact_every))
     )
     if once:
         return _run(writer.trigger(availableNow=True).start())

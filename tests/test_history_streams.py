@@ -71,8 +71,9 @@ def test_history_stream_out_of_order(spark, sf001, scratch_dir):
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     for i, part in enumerate(reversed(parts)):
         _copy_arrival(part, landing, f"h{i}")
-        ms.run_history_stream(spark, landing, out, ck)
-    assert_same(spark.read.parquet(out), sf001, hi.HISTORY_LATEST_VERSIONS_SQL)
+        ms.run_history_stream(spark, landing, out, ck, compact_every=2)
+    assert os.path.exists(os.path.join(out, "_base"))
+    assert_same(ms.read_snapshot(spark, out), sf001, hi.HISTORY_LATEST_VERSIONS_SQL)
 
 
 def test_registered_streams(spark, sf001, scratch_dir):
