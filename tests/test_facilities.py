@@ -146,3 +146,43 @@ def test_orc_round_trip(spark, sf001, scratch_dir):
     left = back.select("id", "type", "lat", "lon", "nds", "version").exceptAll(
         entities.select("id", "type", "lat", "lon", "nds", "version"))
     assert left.count() == 0
+
+
+def test_distinct_extraction_laws(spark, sf001):
+    from oracle import duck
+
+    got = fa.facility_extraction_distinct(spark, sf001).collect()
+    keys = [(r["type"], r["id"]) for r in got]
+    assert len(keys) == len(set(keys))
+    con = duck(sf001)
+    rows = con.execute(f"SELECT type, id, lat, lon FROM ({fa.FACILITY_EXTRACTION_SQL})").fetchall()
+    allowed: dict[tuple, set] = {}
+    for kind, id_, lat, lon in rows:
+        allowed.setdefault((kind, id_), set()).add((lat, lon))
+    assert set(keys) == set(allowed)
+    assert all((r["lat"], r["lon"]) in allowed[(r["type"], r["id"])] for r in got)
+
+
+def _nearest_float32(value: Decimal) -> float:
+    """The float32 nearest to ``value``, ties to even, found with exact fractions."""
+    import numpy as np
+    from fractions import Fraction
+
+    exact = Fraction(value)
+    guess = np.float32(float(value))
+    best = None
+    for cand in (np.nextafter(guess, np.float32(-np.inf)), guess, np.nextafter(guess, np.float32(np.inf))):
+        dist = abs(Fraction(float(cand)) - exact)
+        even = int(np.array(cand, dtype=np.float32).view(np.uint32)) % 2 == 0
+        key = (dist, not even)
+        if best is None or key < best[0]:
+            best = (key, float(cand))
+    return best[1]
+
+
+def test_float_rounding_is_exact(spark, sf001):
+    exact = fa.facility_extraction(spark, sf001, preview_rows=0).collect()
+    floats = fa.coordinates_to_float(spark, sf001).collect()
+    want = sorted((r["id"], r["type"], _nearest_float32(r["lat"]), _nearest_float32(r["lon"])) for r in exact)
+    got = sorted((r["id"], r["type"], float(r["lat"]), float(r["lon"])) for r in floats)
+    assert got == want
