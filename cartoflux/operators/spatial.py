@@ -18,7 +18,8 @@ Plan:
 4. The index has one row per cell holding its candidate parts sorted by ordinal.
 5. Points join the index on their cell.  One index row per cell keeps the point
    count unchanged.  The index depends on the boundaries only, never on the
-   number of points; it is broadcast when its measured size is under a limit,
+   number of points; it is written once per application as a table in the
+   shared folder, and broadcast when its measured size is under a limit,
    otherwise both sides shuffle on the cell and adaptive execution splits hot
    cells.
 6. A native higher-order-function test per point picks the first candidate that
@@ -158,15 +159,28 @@ def index_size_bytes(index: DataFrame) -> int:
     return int(cells * 32 + cands * _CANDIDATE_BYTES + edges * _EDGE_BYTES)
 
 
-_SIZES: dict[tuple, int] = {}
+_INDEXES: dict[tuple, tuple[str, int]] = {}
 
 
-def _measured_size(index: DataFrame, regions: DataFrame, cell: float, key: str) -> int:
-    """Index size, measured once per application and boundary plan."""
-    sig = (regions.sparkSession.sparkContext.applicationId, regions.semanticHash(), cell, key)
-    if sig not in _SIZES:
-        _SIZES[sig] = index_size_bytes(index)
-    return _SIZES[sig]
+def stored_region_index(
+    regions: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES, key: str = "region_id"
+) -> tuple[DataFrame, int]:
+    """The region index written once per application and boundary plan, and its size.
+
+    The index is built, written as a table below the shared checkpoint folder
+    and measured from that table; later joins read the stored table instead of
+    rebuilding it, and the broadcast side is a plain scan.
+    """
+    from cartoflux.session import shared_path
+
+    spark = regions.sparkSession
+    sig = (spark.sparkContext.applicationId, regions.semanticHash(), float(cell_degrees), key)
+    if sig not in _INDEXES:
+        path = shared_path(spark, "region_index")
+        build_region_index(regions, cell_degrees, key).write.mode("errorifexists").parquet(path)
+        _INDEXES[sig] = (path, index_size_bytes(spark.read.parquet(path)))
+    path, size = _INDEXES[sig]
+    return spark.read.parquet(path), size
 
 
 def _on_edge(e: Column, x: Column, y: Column) -> Column:
@@ -227,8 +241,11 @@ def assign_regions(
     planner.
     """
     size = float(cell_degrees)
-    idx = index if index is not None else build_region_index(regions, size, key)
-    if broadcast_limit is not None and _measured_size(idx, regions, size, key) <= broadcast_limit:
+    if index is not None:
+        idx, measured = index, (index_size_bytes(index) if broadcast_limit is not None else 0)
+    else:
+        idx, measured = stored_region_index(regions, size, key)
+    if broadcast_limit is not None and measured <= broadcast_limit:
         idx = F.broadcast(idx)
     px, py = F.col(x).cast("double"), F.col(y).cast("double")
     cells = points.withColumns({"_px": px, "_py": py}).withColumns(
