@@ -67,9 +67,9 @@ def node_rows(entities: DataFrame) -> DataFrame:
     return entities.where(F.col("type") == "node").select("id", "tags", "lat", "lon")
 
 
-def way_rows(entities: DataFrame) -> DataFrame:
+def way_rows(entities: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Rows of kind ``way`` with their tags and node lists."""
-    return entities.where(F.col("type") == "way").select("id", "tags", "nds")
+    return entities.where(F.col("type") == "way").select("id", "tags", "nds", *extra)
 
 
 def medical_nodes(
@@ -79,15 +79,18 @@ def medical_nodes(
 
 
 def medical_ways(
-    entities: DataFrame, key: str = MEDICAL_KEY, values: Sequence[str] = MEDICAL_VALUES
+    entities: DataFrame,
+    key: str = MEDICAL_KEY,
+    values: Sequence[str] = MEDICAL_VALUES,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    return way_rows(entities).where(tag_value_in("tags", key, values))
+    return way_rows(entities, extra).where(tag_value_in("tags", key, values))
 
 
-def way_refs(ways: DataFrame) -> DataFrame:
+def way_refs(ways: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``nds``, repeats kept; null or empty lists give none."""
-    return ways.select("id", "tags", F.explode("nds").alias("nd")).select(
-        "id", "tags", F.col("nd.ref").alias("ref")
+    return ways.select("id", "tags", *extra, F.explode("nds").alias("nd")).select(
+        "id", "tags", *extra, F.col("nd.ref").alias("ref")
     )
 
 
@@ -95,22 +98,22 @@ def medical_way_refs(entities: DataFrame) -> DataFrame:
     return way_refs(medical_ways(entities)).select("id", "ref")
 
 
-def nodes_in_box(entities: DataFrame, box: BoundingBox = DEFAULT_BOX) -> DataFrame:
+def nodes_in_box(entities: DataFrame, box: BoundingBox = DEFAULT_BOX, extra: Sequence[str] = ()) -> DataFrame:
     """Node rows inside ``box``, whatever their tags."""
     return (
         entities.where((F.col("type") == "node") & box.contains())
-        .select(*EXTRACT_COLUMNS)
+        .select(*EXTRACT_COLUMNS, *extra)
     )
 
 
-def resolve_way_points(ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join way references to node rows: the way's id and tags, the node's coordinates."""
-    refs = way_refs(ways)
+def resolve_way_points(ways: DataFrame, nodes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Join way references to node rows: the way's id, tags and ``extra``, the node's coordinates."""
+    refs = way_refs(ways, extra)
     points = nodes.select(
         F.col("id").alias("node_id"), F.col("lat"), F.col("lon")
     )
     return refs.join(points, refs["ref"] == points["node_id"], "inner").select(
-        "id", F.lit("way").alias("type"), "tags", "lat", "lon"
+        "id", F.lit("way").alias("type"), "tags", "lat", "lon", *extra
     )
 
 
@@ -129,20 +132,22 @@ def extract_facilities(
     distinct_entities: bool = False,
     key: str = MEDICAL_KEY,
     values: Sequence[str] = MEDICAL_VALUES,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Facility points ``(id, type, tags, lat, lon)`` from a map entity table.
+    """Facility points ``(id, type, tags, lat, lon, *extra)`` from a map entity table.
 
     ``tagged_nodes_only`` keeps only medical nodes in the node branch;
     ``clip_ways`` applies the box to way points too; ``resolve_all_nodes`` lets
     medical ways resolve through nodes of any tags; ``distinct_entities`` keeps
-    one row per ``(type, id)``.
+    one row per ``(type, id)``.  ``extra`` columns come from the row that names
+    the facility: the way for way points, the node itself for node points.
     """
-    ways = medical_ways(entities, key, values)
+    ways = medical_ways(entities, key, values, extra)
     targets = node_rows(entities) if resolve_all_nodes else medical_nodes(entities, key, values)
-    way_points = resolve_way_points(ways, targets)
+    way_points = resolve_way_points(ways, targets, extra)
     if clip_ways:
         way_points = way_points.where(box.contains())
-    node_points = nodes_in_box(entities, box)
+    node_points = nodes_in_box(entities, box, extra)
     if tagged_nodes_only:
         node_points = node_points.where(tag_value_in("tags", key, values))
     points = way_points.unionByName(node_points)

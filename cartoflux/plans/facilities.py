@@ -9,6 +9,7 @@ tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartoflux.functions.tags import matching_entries, tag_count, tags_empty, tag_value_in
 from cartoflux.operators import extraction as ex
@@ -198,3 +199,41 @@ COORDINATES_TO_FLOAT_SQL = f"""
 SELECT id, type, tags, CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon
 FROM ({FACILITY_EXTRACTION_SQL})
 """
+
+
+def facility_counts_by_editor(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction rows per editing account, with the account's share of all rows.
+
+    A way point is attributed to the way's editor, a node point to the node's.
+    Counts are combined map-side, so an account holding a large share of the
+    rows costs one partial row per task; the total comes from a one-row
+    aggregate joined on a constant key.
+    """
+    points = ex.extract_facilities(tables.map_entities(spark, root), extra=("uid", "user"))
+    per_editor = points.groupBy("uid", "user").agg(
+        F.count(F.lit(1)).alias("facility_rows"),
+        F.count_distinct("type", "id").alias("facilities"),
+    )
+    total = points.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    return (
+        per_editor.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
+        .select(
+            "uid", "user", "facility_rows", "facilities",
+            (F.col("facility_rows") / F.col("_total")).alias("share"),
+        )
+    )
+
+
+FACILITY_COUNTS_BY_EDITOR_SQL = f"""
+WITH p AS (
+  SELECT w.id, 'way' AS type, w.uid, w.user
+  FROM (SELECT id, uid, user, unnest(nds) AS nd FROM map_entities WHERE type = 'way' AND {_MEDICAL}) w
+  JOIN (SELECT id FROM map_entities WHERE type = 'node' AND {_MEDICAL}) n ON w.nd.ref = n.id
+  UNION ALL
+  SELECT id, type, uid, user FROM map_entities WHERE type = 'node' AND {_BOX}
+)
+SELECT uid, user, count(*) AS facility_rows, count(DISTINCT (type, id)) AS facilities,
+  count(*) / (SELECT count(*) FROM p) AS share
+FROM p GROUP BY uid, user
+"""

@@ -22,7 +22,7 @@ CASES = [
     "medical_ways", "medical_way_refs", "nodes_in_box", "way_node_join", "medical_amenity_entries",
     "tag_emptiness", "facility_extraction", "facility_extraction_tagged_nodes",
     "facility_extraction_clipped_ways", "facility_extraction_all_way_nodes",
-    "facility_extraction_capped", "coordinates_to_float",
+    "facility_extraction_capped", "coordinates_to_float", "facility_counts_by_editor",
 ]
 
 
