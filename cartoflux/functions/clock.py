@@ -28,6 +28,7 @@ def local_clock(instant: dt.datetime, zone: str) -> Column:
 
 
 def clock_date(instant: dt.datetime, zone: str) -> Column:
+    """The instant's local date in ``zone`` as text."""
     return F.date_format(local_clock(instant, zone), DATE_FORMAT)
 
 

@@ -63,10 +63,12 @@ def uniform_int(low: int, high: int, seed: int, key: str | Column = "id", stream
 
 
 def random_country(seed: int, key: str | Column = "id") -> Column:
+    """One of the fifteen country names, each equally likely."""
     return pick(COUNTRIES, seed, key, "country")
 
 
 def random_temperature(seed: int, key: str | Column = "id") -> Column:
+    """An integer temperature from -88 to 134, each equally likely."""
     return uniform_int(TEMPERATURE_MIN, TEMPERATURE_MAX, seed, key, "temperature")
 
 

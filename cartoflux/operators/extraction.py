@@ -75,6 +75,7 @@ def way_rows(entities: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def medical_nodes(
     entities: DataFrame, key: str = MEDICAL_KEY, values: Sequence[str] = MEDICAL_VALUES
 ) -> DataFrame:
+    """Node rows whose tag ``key`` has one of ``values``."""
     return node_rows(entities).where(tag_value_in("tags", key, values))
 
 
@@ -84,6 +85,7 @@ def medical_ways(
     values: Sequence[str] = MEDICAL_VALUES,
     extra: Sequence[str] = (),
 ) -> DataFrame:
+    """Way rows whose tag ``key`` has one of ``values``."""
     return way_rows(entities, extra).where(tag_value_in("tags", key, values))
 
 
@@ -95,6 +97,7 @@ def way_refs(ways: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def medical_way_refs(entities: DataFrame) -> DataFrame:
+    """``(way id, ref)`` for every node reference of every medical way."""
     return way_refs(medical_ways(entities)).select("id", "ref")
 
 

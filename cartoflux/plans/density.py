@@ -48,10 +48,12 @@ def facility_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facility_count_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Facility points per county, unassigned points as a null group."""
     return dn.count_by_region(facility_points(spark, root))
 
 
 def county_facility_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts attached to county attributes; empty counties and the null group drop out."""
     counts = facility_count_by_region(spark, root)
     counties = tables.county_shapes(spark, root)
     return dn.attach_regions(counts, counties, ("state_id", "name")).select(
@@ -60,20 +62,24 @@ def county_facility_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def choropleth_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Nine equal-width colour classes of the county counts."""
     counts = county_facility_counts(spark, root)
     return dn.colour_classes(counts).select("region_id", "number_of_hospitals", "colour_class")
 
 
 def choropleth_legend(spark: SparkSession, root: str) -> DataFrame:
+    """Lower and upper bounds of the nine colour classes."""
     return dn.colour_legend(spark, county_facility_counts(spark, root))
 
 
 def county_albers(spark: SparkSession, root: str) -> DataFrame:
+    """County shapes projected to Albers equal-area."""
     counties = tables.county_shapes(spark, root)
     return counties.select("region_id", project_geometry(F.col("geometry")).alias("geometry"))
 
 
 def state_albers(spark: SparkSession, root: str) -> DataFrame:
+    """State outlines projected to Albers equal-area."""
     states = tables.state_shapes(spark, root)
     return states.select("state_id", "name", project_geometry(F.col("geometry")).alias("geometry"))
 
@@ -93,6 +99,7 @@ def density_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def county_features(density: DataFrame) -> DataFrame:
+    """One GeoJSON Feature text per row of a density table."""
     return density.select(
         "region_id",
         feature_json(["region_id", "name", "number_of_hospitals", "colour_class"]).alias("feature"),
@@ -100,6 +107,7 @@ def county_features(density: DataFrame) -> DataFrame:
 
 
 def state_features(spark: SparkSession, root: str) -> DataFrame:
+    """One GeoJSON Feature text per projected state outline."""
     states = tables.state_shapes(spark, root).select(
         "state_id", "stusps", "name", project_geometry(F.col("geometry")).alias("geometry")
     )

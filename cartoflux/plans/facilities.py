@@ -41,6 +41,7 @@ CHANGESET_SCAN_SQL = "SELECT * FROM map_changesets"
 
 
 def node_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows with the columns a point job needs."""
     return ex.node_rows(tables.map_entities(spark, root))
 
 
@@ -48,6 +49,7 @@ NODE_ROWS_SQL = "SELECT id, tags, lat, lon FROM map_entities WHERE type = 'node'
 
 
 def way_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Way rows with their tags and node lists."""
     return ex.way_rows(tables.map_entities(spark, root))
 
 
@@ -55,6 +57,7 @@ WAY_ROWS_SQL = "SELECT id, tags, nds FROM map_entities WHERE type = 'way'"
 
 
 def medical_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows whose amenity tag is exactly hospital, doctors or clinic."""
     return ex.medical_nodes(tables.map_entities(spark, root))
 
 
@@ -62,6 +65,7 @@ MEDICAL_NODES_SQL = f"SELECT id, tags, lat, lon FROM map_entities WHERE type = '
 
 
 def medical_ways(spark: SparkSession, root: str) -> DataFrame:
+    """Way rows whose amenity tag is exactly hospital, doctors or clinic, node lists unchanged."""
     return ex.medical_ways(tables.map_entities(spark, root))
 
 
@@ -69,6 +73,7 @@ MEDICAL_WAYS_SQL = f"SELECT id, tags, nds FROM map_entities WHERE type = 'way' A
 
 
 def medical_way_refs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per node reference of every medical way, repeats kept."""
     return ex.medical_way_refs(tables.map_entities(spark, root))
 
 
@@ -79,6 +84,7 @@ FROM (SELECT id, unnest(nds) AS nd FROM map_entities WHERE type = 'way' AND {_ME
 
 
 def nodes_in_box(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows inside the fixed box, whatever their tags."""
     return ex.nodes_in_box(tables.map_entities(spark, root))
 
 
@@ -86,6 +92,7 @@ NODES_IN_BOX_SQL = f"SELECT id, type, tags, lat, lon FROM map_entities WHERE typ
 
 
 def way_node_join(spark: SparkSession, root: str) -> DataFrame:
+    """Medical ways resolved to coordinates through their medical nodes."""
     return ex.way_node_join(tables.map_entities(spark, root))
 
 
@@ -120,6 +127,7 @@ FROM map_entities
 
 
 def tag_emptiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity, the number of tag entries and whether the map is empty or missing."""
     entities = tables.map_entities(spark, root)
     return entities.select("id", "type", tag_count("tags").alias("tag_count"), tags_empty("tags").alias("is_empty"))
 
@@ -152,6 +160,7 @@ FACILITY_EXTRACTION_SQL = f"{WAY_NODE_JOIN_SQL} UNION ALL {_NODE_BRANCH}"
 
 
 def facility_extraction_tagged_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction with only medical nodes in the node branch."""
     return ex.extract_facilities(tables.map_entities(spark, root), tagged_nodes_only=True)
 
 
@@ -159,6 +168,7 @@ FACILITY_EXTRACTION_TAGGED_NODES_SQL = f"{WAY_NODE_JOIN_SQL} UNION ALL {_NODE_BR
 
 
 def facility_extraction_clipped_ways(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction with way points limited to the box as well."""
     return ex.extract_facilities(tables.map_entities(spark, root), clip_ways=True)
 
 
@@ -168,6 +178,7 @@ FACILITY_EXTRACTION_CLIPPED_WAYS_SQL = (
 
 
 def facility_extraction_all_way_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction where medical ways resolve through nodes of any tags."""
     return ex.extract_facilities(tables.map_entities(spark, root), resolve_all_nodes=True)
 
 
@@ -177,10 +188,12 @@ FACILITY_EXTRACTION_ALL_WAY_NODES_SQL = (
 
 
 def facility_extraction_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction reduced to one row per (type, id)."""
     return ex.extract_facilities(tables.map_entities(spark, root), distinct_entities=True)
 
 
 def facility_extraction_capped(spark: SparkSession, root: str, n: int = 10000) -> DataFrame:
+    """The first n extraction rows by (type, id, lat, lon)."""
     return ex.capped(ex.extract_facilities(tables.map_entities(spark, root)), n)
 
 
@@ -192,6 +205,7 @@ LIMIT 10000
 
 
 def coordinates_to_float(spark: SparkSession, root: str) -> DataFrame:
+    """Extraction rows with coordinates rounded to 32-bit floats, moved last."""
     return ex.coordinates_to_float(ex.extract_facilities(tables.map_entities(spark, root)))
 
 

@@ -43,6 +43,7 @@ def readings_count(spark: SparkSession, root: str) -> int:
 
 
 def synthetic_id_range(spark: SparkSession, root: str, slices: int | None = None) -> DataFrame:
+    """Ids 0..n-1, n being the row count of the readings table."""
     return id_range(spark, readings_count(spark, root), slices)
 
 
@@ -59,26 +60,32 @@ def with_draws(ids: DataFrame, uniform_seed: int = UNIFORM_SEED, biguniform_seed
 
 
 def uniform_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Two seeded uniform columns (seeds 10 and 50), one row per reading."""
     return with_draws(synthetic_id_range(spark, root)).select("id", "uniform", "biguniform")
 
 
 def normal_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Two seeded standard normal columns (seeds 10 and 50), one row per reading."""
     return with_draws(synthetic_id_range(spark, root)).select("id", "normal", "bignormal")
 
 
 def random_country(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniform pick from the fifteen country names per generated row."""
     return synthetic_id_range(spark, root).select("id", rnd.random_country(seed).alias("country"))
 
 
 def random_temperature(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniform integer from -88 to 134 per generated row."""
     return synthetic_id_range(spark, root).select("id", rnd.random_temperature(seed).alias("temperature"))
 
 
 def random_uuids(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A version-4 UUID per generated row."""
     return synthetic_id_range(spark, root).select("id", rnd.random_uuid(seed).alias("uuid"))
 
 
 def random_letters(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One hundred random ASCII letters per generated row."""
     return synthetic_id_range(spark, root).select("id", rnd.random_letters(seed).alias("words"))
 
 
@@ -118,6 +125,7 @@ def zone_offset_text(
 
 
 def readings_sign_label(spark: SparkSession, root: str) -> DataFrame:
+    """Sign label of normal * bignormal + temperature squared per reading."""
     df = tables.readings(spark, root)
     return df.select("id", ranking.sign_label("normal", "bignormal", "temperature").alias("calculation"))
 
@@ -131,6 +139,7 @@ FROM readings
 
 
 def readings_temperature_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its rank by ascending temperature within its country."""
     df = tables.readings(spark, root).select("id", "country", "temperature")
     return ranking.with_rank(df, "country", "temperature").select("id", "country", "temperature", "rank")
 
@@ -143,6 +152,7 @@ FROM readings
 
 
 def readings_rank_top20(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The 20 readings of highest ascending-temperature rank, ties by id."""
     df = tables.readings(spark, root)
     ranked = ranking.with_rank(df, "country", "temperature").select(
         "id",
@@ -167,6 +177,7 @@ LIMIT 20
 
 
 def readings_top_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Readings ranked within the top k by descending temperature per country."""
     df = tables.readings(spark, root).select("id", "country", "temperature")
     return ranking.top_ranks(df, "country", "temperature", k, descending=True).select(
         "country", "id", "temperature", "rank"

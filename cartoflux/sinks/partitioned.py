@@ -15,6 +15,7 @@ def run_stamp(start: dt.datetime) -> str:
 
 
 def stamped_prefix(prefix: str, start: dt.datetime) -> str:
+    """``prefix/<run stamp>``."""
     return f"{prefix.rstrip('/')}/{run_stamp(start)}"
 
 
