@@ -135,3 +135,13 @@ def test_synthetic_ranking(spark, sf001):
     assert {r["date"] for r in rows} == {"2024-01-02"}
     again = sy.synthetic_ranking(spark, sf001, instant=clock, zone="UTC").collect()
     assert rows == again
+
+
+def test_ranks_by_distributed_prefix_sum(spark, sf001):
+    from cartoflux.operators import ranking
+
+    df = spark.read.parquet(f"{sf001}/readings.parquet").select("id", "country", "temperature")
+    for descending in (False, True):
+        small = ranking.value_ranks(df, "country", "temperature", descending).collect()
+        large = ranking.value_ranks(df, "country", "temperature", descending, max_window_rows=5).collect()
+        assert sorted(map(tuple, small)) == sorted(map(tuple, large))
