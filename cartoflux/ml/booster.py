@@ -70,6 +70,27 @@ class BoostedModel:
                 out[:, k] += tree.predict(x)
         return out
 
+    def staged_margins(self, x: np.ndarray, counts) -> dict[int, np.ndarray]:
+        """Margins after each of ``counts`` rounds, accumulated in one pass over the trees."""
+        out = {}
+        m = np.tile(self.base_score, (x.shape[0], 1))
+        done = 0
+        for n in sorted(set(int(c) for c in counts)):
+            for trees in self.rounds[done:n]:
+                for k, tree in enumerate(trees):
+                    m[:, k] += tree.predict(x)
+            done = n
+            out[n] = m.copy()
+        return out
+
+    def proba_from_margins(self, m: np.ndarray) -> np.ndarray:
+        if self.params.n_classes == 2:
+            p1 = 1.0 / (1.0 + np.exp(-m[:, 0]))
+            return np.column_stack([1.0 - p1, p1])
+        m = m - m.max(axis=1, keepdims=True)
+        e = np.exp(m)
+        return e / e.sum(axis=1, keepdims=True)
+
     def predict_proba(self, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         m = self.margins(x, n_trees)
         if self.params.n_classes == 2:
@@ -206,6 +227,26 @@ def _grow_tree(
     return tree, value[node_of_row]
 
 
+def _gradients(margin: np.ndarray, y: np.ndarray, onehot, k_out: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per-output gradient and hessian of the logistic or softmax loss."""
+    if k_out == 1:
+        prob = 1.0 / (1.0 + np.exp(-margin[:, 0]))
+        return [(prob - y, np.maximum(prob * (1.0 - prob), 1e-16))]
+    m = margin - margin.max(axis=1, keepdims=True)
+    e = np.exp(m)
+    prob = e / e.sum(axis=1, keepdims=True)
+    return [
+        (prob[:, k] - onehot[:, k], np.maximum(2.0 * prob[:, k] * (1.0 - prob[:, k]), 1e-16))
+        for k in range(k_out)
+    ]
+
+
+def _constant_tree(grad: np.ndarray, hess: np.ndarray, p: BoostParams) -> Tree:
+    """A single leaf, for rounds where no column can split."""
+    value = np.array([-grad.sum() / (hess.sum() + p.reg_lambda) * p.learning_rate])
+    return Tree(np.array([-1]), np.zeros(1), np.array([-1]), np.array([-1]), value)
+
+
 def fit(x: np.ndarray, y: np.ndarray, p: BoostParams) -> BoostedModel:
     """Fit ``p.n_estimators`` rounds on features ``x`` and integer labels ``y``."""
     rng = np.random.default_rng(p.seed)
@@ -223,19 +264,15 @@ def fit(x: np.ndarray, y: np.ndarray, p: BoostParams) -> BoostedModel:
     model = BoostedModel(p, base)
     margin = np.tile(base, (x.shape[0], 1))
     onehot = np.eye(k_out)[y] if k_out > 1 else None
+    # With every column in use, columns without a single bin edge (constant
+    # values) can never split; leaving them out changes no tree.
+    splittable = np.array([j for j in range(d) if len(edges[j]) > 0], dtype=np.int64)
     for _ in range(p.n_estimators):
-        cols = np.sort(rng.choice(d, size=n_cols, replace=False)) if n_cols < d else np.arange(d)
-        if k_out == 1:
-            prob = 1.0 / (1.0 + np.exp(-margin[:, 0]))
-            grads = [(prob - y, np.maximum(prob * (1.0 - prob), 1e-16))]
-        else:
-            m = margin - margin.max(axis=1, keepdims=True)
-            e = np.exp(m)
-            prob = e / e.sum(axis=1, keepdims=True)
-            grads = [
-                (prob[:, k] - onehot[:, k], np.maximum(2.0 * prob[:, k] * (1.0 - prob[:, k]), 1e-16))
-                for k in range(k_out)
-            ]
+        cols = np.sort(rng.choice(d, size=n_cols, replace=False)) if n_cols < d else splittable
+        if cols.size == 0:
+            model.rounds.append([_constant_tree(g, h, p) for g, h in _gradients(margin, y, onehot, k_out)])
+            continue
+        grads = _gradients(margin, y, onehot, k_out)
         trees = []
         for k, (g, h) in enumerate(grads):
             tree, leaf_values = _grow_tree(bins, edges, cols, g, h, p)
