@@ -21,6 +21,7 @@ from cartoflux.session import shared_path
 from cartoflux.sinks.geojson import feature_json, write_feature_collection
 from cartoflux.sinks.partitioned import stamped_prefix
 from cartoflux.sources import tables
+from cartoflux.sources.shapefile import COUNTY_ATTRIBUTES, read_shapefile_archives
 
 
 def _nodes_as_points(spark: SparkSession, root: str, float32: bool) -> DataFrame:
@@ -72,6 +73,12 @@ def choropleth_legend(spark: SparkSession, root: str) -> DataFrame:
     return dn.colour_legend(spark, county_facility_counts(spark, root))
 
 
+def county_boundary_archives(spark: SparkSession, root: str) -> DataFrame:
+    """County polygons from the zipped shapefile archives in folder ``root``, in record order."""
+    shapes = read_shapefile_archives(spark, root, COUNTY_ATTRIBUTES)
+    return shapes.select("ordinal", "region_id", "state_id", "name", "aland", "awater", "geometry")
+
+
 def county_albers(spark: SparkSession, root: str) -> DataFrame:
     """County shapes projected to Albers equal-area."""
     counties = tables.county_shapes(spark, root)

@@ -26,6 +26,15 @@ from cartoflux.sources.tables import GEOMETRY
 
 POLYGON = 5
 
+# Attribute-table fields of a county boundary archive and the columns they fill.
+COUNTY_ATTRIBUTES = {
+    "region_id": ("REGION_ID", T.StringType()),
+    "state_id": ("STATE_ID", T.StringType()),
+    "name": ("NAME", T.StringType()),
+    "aland": ("ALAND", T.LongType()),
+    "awater": ("AWATER", T.LongType()),
+}
+
 
 def _ring_area2(xs: list[float], ys: list[float]) -> float:
     """Twice the signed area (positive when anticlockwise)."""
