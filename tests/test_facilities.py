@@ -186,3 +186,11 @@ def test_float_rounding_is_exact(spark, sf001):
     want = sorted((r["id"], r["type"], _nearest_float32(r["lat"]), _nearest_float32(r["lon"])) for r in exact)
     got = sorted((r["id"], r["type"], float(r["lat"]), float(r["lon"])) for r in floats)
     assert got == want
+
+
+def test_extraction_reads_nodes_once(spark, sf001):
+    plan = explain_text(fa.facility_extraction(spark, sf001, preview_rows=0))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 2
+    assert sum("EqualTo(type,node)" in line for line in pushed) == 1
+    assert "RightOuter" in plan
