@@ -318,3 +318,22 @@ JOIN county_shapes c ON c.region_id = f.region_id
 JOIN state_shapes s ON s.state_id = c.state_id
 GROUP BY s.state_id, s.stusps, s.name
 """
+
+
+def facility_density_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Facility points per 1,000 km² of land in each county with points, for an area-normalised map.
+
+    Counties without land area get a null density.
+    """
+    counts = facility_count_by_region(spark, root).where(F.col("region_id").isNotNull())
+    counties = tables.county_shapes(spark, root).select("region_id", "name", "aland")
+    joined = counties.join(counts, "region_id")
+    per_area = F.when(F.col("aland") > 0, F.col("number_of_hospitals") * F.lit(1e9) / F.col("aland"))
+    return joined.select("region_id", "name", "number_of_hospitals", "aland", per_area.alias("per_1000_km2"))
+
+
+FACILITY_DENSITY_BY_AREA_SQL = f"""
+SELECT c.region_id, c.name, f.number_of_hospitals, c.aland,
+  CASE WHEN c.aland > 0 THEN f.number_of_hospitals * 1e9 / c.aland END AS per_1000_km2
+FROM county_shapes c JOIN ({FACILITY_COUNT_BY_REGION_SQL}) f ON c.region_id = f.region_id
+"""

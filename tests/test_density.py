@@ -19,7 +19,7 @@ from oracle import assert_same
 CASES = [
     "point_in_region", "point_in_region_float", "facility_count_by_region", "county_facility_counts",
     "choropleth_classes", "choropleth_legend", "county_albers", "state_albers", "region_density_distinct",
-    "facility_counts_by_state",
+    "facility_counts_by_state", "facility_density_by_area",
 ]
 
 
