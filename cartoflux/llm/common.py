@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +42,18 @@ def ascii_lower(text: Column) -> Column:
 def hash_bucket(doc_id: Column, modulus: int) -> Column:
     """CRC-32 of the id written as text, modulo ``modulus`` (a missing id counts as empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def record_batches(
+    rows: Iterable[tuple], schema: pa.Schema, size: Callable[[tuple], int] = lambda row: 1, limit: int = 1000
+) -> Iterator[pa.RecordBatch]:
+    """Pack rows into Arrow batches, each ended as soon as its rows' sizes reach ``limit``."""
+    held, total = [], 0
+    for row in rows:
+        held.append(row)
+        total += size(row)
+        if total >= limit:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            held, total = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflux.llm import decontamination, language_id, line_dedup, mixing, simhash
+from cartoflux.llm import decontamination, html_text, language_id, line_dedup, mixing, simhash
 from cartoflux.llm.common import hash_bucket, read_table
 
 
@@ -44,3 +44,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.find_passages(
         read_table(spark, root, "documents", "doc_id", "text"), read_table(spark, root, "benchmark", "item_id", "text")
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(read_table(spark, root, "pages", "page_id", "url", "html"))
