@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflux.llm import decontamination, html_text, language_id, line_dedup, mixing, simhash
+from cartoflux.llm import attention_lm, decontamination, html_text, language_id, line_dedup, mixing, simhash
 from cartoflux.llm.common import hash_bucket, read_table
 
 
@@ -49,3 +49,13 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_pages(read_table(spark, root, "pages", "page_id", "url", "html"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of every document by a model that a seventh of the documents is held out of."""
+    docs = read_table(spark, root, "documents", "doc_id", "text")
+    held_out = hash_bucket(F.col("doc_id"), 7) == 2
+    scores = attention_lm.score_documents(docs, docs.where(~held_out))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -62,7 +62,7 @@ def train(labelled: DataFrame, ridge: float = 0.0003) -> tuple[list[float], floa
 
     own = slots(host_of(F.col("url")), path_of(F.col("url")))
     rows = known.select(F.col("blocked").cast("double").alias("label"), array_to_vector(with_value(own, dense)).alias("features"))
-    fitted = LogisticRegression(regParam=ridge, standardization=False).fit(rows)
+    fitted = LogisticRegression(regParam=ridge, standardization=False, maxIter=40).fit(rows.coalesce(1))
     return [float(w) for w in fitted.coefficients], float(fitted.intercept)
 
 
