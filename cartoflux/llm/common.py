@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cartoflux.session import shared_path
 # A word is a maximal run of anything but space, tab, line feed, vertical tab,
 # form feed and carriage return.  ``bytes.split()`` follows the same rule.
 WORD = r"[^\x20\x09-\x0D]+"
+END = "E"  # stands for a text's end; lower-cased words hold no capital letter
+TEXT_BLOCK = 1 << 20  # bytes of text split into words together
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -57,3 +61,20 @@ def record_batches(
             held, total = [], 0
     if held:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of a block of texts, A-Z lower-cased and an end after each text, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "")), END, " "))
+    words, owner = lists.flatten(), pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
+    real = pc.not_equal(words, "")
+    return words.filter(real), np.bincount(owner[real.to_numpy(zero_copy_only=False)], minlength=len(texts))
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int = TEXT_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``size`` bytes of text each."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index("text"))), 0)
+        group = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // size
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)

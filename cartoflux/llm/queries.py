@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflux.llm import attention_lm, decontamination, html_text, language_id, line_dedup, mixing, simhash
+from cartoflux.llm import attention_lm, decontamination, html_text, language_id, line_dedup, mixing, search, simhash
 from cartoflux.llm.common import hash_bucket, read_table
 
 
@@ -59,3 +59,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all documents for every fiftieth document's whole text."""
+    docs = read_table(spark, root, "documents", "doc_id", "text")
+    return search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=10)
