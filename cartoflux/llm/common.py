@@ -17,6 +17,8 @@ from cartoflux.session import shared_path
 WORD = r"[^\x20\x09-\x0D]+"
 END = "E"  # stands for a text's end; lower-cased words hold no capital letter
 TEXT_BLOCK = 1 << 20  # bytes of text split into words together
+LAST = 0x7FFFFFFFFFFFFFFF  # where rows without an id are sorted
+BROADCAST_BYTES = 32 << 20  # largest measured table that is sent to every executor
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -36,6 +38,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_if_small(staged: DataFrame, row_bytes: Column) -> DataFrame:
+    """Mark a staged table for broadcast if the sum of ``row_bytes`` is small enough.
+
+    A small side then meets large texts without moving them; beyond the bound Spark
+    joins by shuffling both sides, with the same result.
+    """
+    size = staged.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(staged) if size <= BROADCAST_BYTES else staged
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; pure ASCII values take the fast path."""
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(

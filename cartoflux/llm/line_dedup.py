@@ -14,12 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartoflux.llm.common import ascii_lower, stage
+from cartoflux.llm.common import LAST, ascii_lower, send_if_small, stage
 from cartoflux.session import shared_path
 
 BLANKS = " \t\n\x0b\x0c\r"
 KEY = ("h1", "h2")
-LAST = 0x7FFFFFFFFFFFFFFF  # where rows without a doc_id are sorted
 
 
 class LineRuns:
@@ -112,7 +111,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout:
     ``doc_id`` as one document.  All other columns are kept as they are, except
     ones named ``n_lines`` or ``n_dropped``, which are replaced.
     """
-    drops = repeated_lines(docs.select("doc_id", "text"), min_chars, batches, fanout)
+    drops = stage(repeated_lines(docs.select("doc_id", "text"), min_chars, batches, fanout), "drops")
+    drops = send_if_small(drops, 64 + 4 * F.size("drops"))
     rows = docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc"),

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartoflux.llm.common import stage
+from cartoflux.llm.common import LAST, send_if_small, stage
 from cartoflux.llm.components import connected_components
 from cartoflux.session import ship_package
 
@@ -55,17 +55,17 @@ def fingerprint(text: bytes | None, shingle: int = 4) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``docs``, which has ``doc_id`` and ``text``."""
+    """``(doc_id, text_key, fingerprint)`` of every row of ``doc_id`` and ``text``; the key is a hash of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text, shingle) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [fingerprint(text, shingle) for text in batch.column(2).to_pylist()]
+            columns = [batch.column(0), batch.column(1), pa.array(prints, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "text_key", "fingerprint"])
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint"
-    )
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
+    return rows.mapInArrow(run, "doc_id bigint, text_key bigint, fingerprint bigint")
 
 
 def _distance(points: np.ndarray, vantage: np.uint64) -> np.ndarray:
@@ -211,6 +211,19 @@ def near_links(prints: DataFrame, bits: int = 4) -> DataFrame:
     return dealt.groupBy("shard").applyInPandas(search, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
+    """Every row's ``doc_id``, ``text_key``, ``fingerprint``, ``label`` of its group and ``component_id``."""
+    prints = stage(with_fingerprints(docs, shingle), "fingerprints")
+    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct")
+    labels = connected_components(near_links(distinct, bits))
+    group = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
+        "fingerprint", "first_doc", F.coalesce("label", "fingerprint").alias("label")
+    )
+    group = stage(group, "groups")
+    smallest = group.groupBy("label").agg(F.min("first_doc").alias("component_id"))
+    return prints.join(group.join(smallest, "label").select("fingerprint", "label", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``bits`` bits.
 
@@ -220,16 +233,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> D
     have fingerprint zero and are grouped like any other; rows without a
     ``doc_id`` are grouped but never name a group (null if none of it has one).
     """
-    prints = stage(with_fingerprints(docs, shingle), "fingerprints")
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct")
-    labels = connected_components(near_links(distinct, bits))
-    group = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
-        "fingerprint", "first_doc", F.coalesce("label", "fingerprint").alias("label")
-    )
-    group = stage(group, "groups")
-    smallest = group.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    named = group.join(smallest, "label").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    return _grouped(docs, shingle, bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -237,12 +241,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4) -> D
 def keep_one_each(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
 
-    Of several rows with that ``doc_id`` one stays.  A group without any ``doc_id``
-    keeps one row as well.
+    Rows without a ``doc_id`` stay only where their group has no other.  Of several
+    rows with the smallest ``doc_id`` one stays.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, bits)
-    winners = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("winner")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("winner"))
-    match = F.col("rows.winner").eqNullSafe(F.col("winners.winner"))
-    kept = rows.alias("rows").join(winners.alias("winners"), match, "left_semi")
-    return kept.dropDuplicates(["winner"]).select("row.*")
+    key = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text_key")
+    rows = stage(_grouped(docs.select("doc_id", "text"), shingle, bits).select("label", key.alias("key")), "grouped")
+    copies = rows.groupBy("label", "key").count()
+    best = rows.groupBy("label").agg(F.min("key").alias("best"))
+    # Rows to take out, and kept rows that occur several times; all others just pass.
+    special = copies.join(best, "label").select("key.*", (F.col("key") == F.col("best")).alias("kept"), "count")
+    special = stage(special.where("NOT kept OR count > 1"), "special")
+    out = send_if_small(special, F.lit(48))
+    marked = docs.select(
+        F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc"), F.xxhash64("text").alias("text_key")
+    )
+    once = marked.join(out, ["doc", "text_key"], "left_anti")
+    repeated = marked.join(send_if_small(special.where("kept"), F.lit(48)), ["doc", "text_key"], "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc", "text_key"])).select("row.*")

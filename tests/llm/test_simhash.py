@@ -86,14 +86,18 @@ def test_links_of_clustered_fingerprints_lose_nothing():
 
 
 def test_one_document_of_each_group_stays(spark, rows):
+    # The same id with another text is another document.
+    rows = rows + [(rows[0][0], "another text of an id that is taken by now")]
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], SCHEMA)
     kept = simhash.keep_one_each(docs)
     assert kept.columns == docs.columns
-    groups = {(g, p) for _, p, g in slow_groups(rows, 4)}
-    expected = sorted({g for g, _ in groups if g is not None})
-    got = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in got if i is not None) == expected
-    assert got.count(None) == 1
+    prints = [(i, t, slow_fingerprint(t)) for i, t in rows]
+    got = [(r.doc_id, slow_fingerprint(r.text)) for r in kept.collect()]
+    near = lambda a, b: (a ^ b).bit_count() <= 4
+    assert not any(near(a[1], b[1]) for n, a in enumerate(got) for b in got[:n])
+    for doc_id, own in got:
+        assert all(i is None or (doc_id is not None and doc_id <= i) for i, _, p in prints if near(own, p))
+    assert all(any(near(p, own) for _, own in got) for i, _, p in prints)
 
 
 def test_empty_table(spark):
