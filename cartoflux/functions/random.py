@@ -25,7 +25,7 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 TEMPERATURE_MIN = -88
 TEMPERATURE_MAX = 134
 
-_TWO_53 = float(2**53)
+_TWO_52 = float(2**52)  # with the half added, the highest value still lies below 1
 
 
 def _col(c: str | Column) -> Column:
@@ -38,9 +38,9 @@ def hash_bits(seed: int, stream: str, key: str | Column, *more: Column) -> Colum
 
 
 def uniform(seed: int, key: str | Column = "id", stream: str = "uniform", *more: Column) -> Column:
-    """Uniform double in (0, 1): the hash's top 53 bits, centred in their slot."""
-    bits = F.shiftrightunsigned(hash_bits(seed, stream, key, *more), 11)
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
+    """Uniform double in (0, 1): the hash's top 52 bits, centred in their slot."""
+    bits = F.shiftrightunsigned(hash_bits(seed, stream, key, *more), 12)
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(_TWO_52)
 
 
 def normal(seed: int, key: str | Column = "id", stream: str = "normal") -> Column:

@@ -146,78 +146,17 @@ def extract_facilities(
     one row per ``(type, id)``.  ``extra`` columns come from the row that names
     the facility: the way for way points, the node itself for node points.
     """
-    if entities.isStreaming:
-        points = _extract_by_union(
-            entities, box, tagged_nodes_only, clip_ways, resolve_all_nodes, key, values, extra
-        )
-        return one_row_per_entity(points) if distinct_entities else points
-    refs = way_refs(medical_ways(entities, key, values, extra), extra)
-    medical = tag_value_in("tags", key, values)
-    in_box = box.contains() & medical if tagged_nodes_only else box.contains()
-    target = F.lit(True) if resolve_all_nodes else medical
-    # One scan of the node rows serves both branches: each row is tagged with
-    # its roles ("box": emitted as a node point; "target": joined to way refs).
-    nodes = entities.where((F.col("type") == "node") & (in_box | target)).select(
-        "id", "tags", "lat", "lon", *extra,
-        F.explode(
-            F.filter(
-                F.array(
-                    F.when(in_box, F.lit("box")),
-                    F.when(target, F.lit("target")),
-                ),
-                lambda r: r.isNotNull(),
-            )
-        ).alias("_role"),
-    )
-    # Right outer join with the references on the build side: box rows find no
-    # match (the condition requires the target role) and come through once
-    # with null references; target rows take one row per matching reference.
-    r = refs.select(
-        F.col("id").alias("_way_id"), F.col("tags").alias("_way_tags"), F.col("ref").alias("_ref"),
-        *[F.col(c).alias(f"_way_{c}") for c in extra],
-    )
-    joined = r.join(nodes, (r["_ref"] == nodes["id"]) & (nodes["_role"] == "target"), "right_outer")
-    is_way = F.col("_role") == "target"
-    points = joined.where((F.col("_role") == "box") | F.col("_ref").isNotNull()).select(
-        F.when(is_way, F.col("_way_id")).otherwise(F.col("id")).alias("id"),
-        F.when(is_way, F.lit("way")).otherwise(F.lit("node")).alias("type"),
-        F.when(is_way, F.col("_way_tags")).otherwise(F.col("tags")).alias("tags"),
-        "lat",
-        "lon",
-        *[F.when(is_way, F.col(f"_way_{c}")).otherwise(F.col(c)).alias(c) for c in extra],
-    )
-    if clip_ways:
-        points = points.where((F.col("type") == "node") | box.contains())
-    if distinct_entities:
-        points = one_row_per_entity(points)
-    return points
-
-
-def _extract_by_union(
-    entities: DataFrame,
-    box: BoundingBox,
-    tagged_nodes_only: bool,
-    clip_ways: bool,
-    resolve_all_nodes: bool,
-    key: str,
-    values: Sequence[str],
-    extra: Sequence[str],
-) -> DataFrame:
-    """The two branches as an inner join plus a union, for streaming inputs.
-
-    Streams cannot use the single-scan outer join (an outer join between two
-    streams needs event-time bounds), so the way branch is an inner
-    stream-stream join and the node branch a plain filter.
-    """
     ways = medical_ways(entities, key, values, extra)
     targets = node_rows(entities) if resolve_all_nodes else medical_nodes(entities, key, values)
     way_points = resolve_way_points(ways, targets, extra)
     if clip_ways:
         way_points = way_points.where(box.contains())
+    # Node points pass straight from a scan that the box is pushed into.
     node_points = nodes_in_box(entities, box, extra)
     if tagged_nodes_only:
         node_points = node_points.where(tag_value_in("tags", key, values))
-    return way_points.unionByName(node_points)
+    points = way_points.unionByName(node_points)
+    return one_row_per_entity(points) if distinct_entities else points
 
 
 def one_row_per_entity(points: DataFrame) -> DataFrame:

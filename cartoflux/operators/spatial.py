@@ -38,7 +38,7 @@ DEFAULT_CELL_DEGREES = 0.5
 # Largest index, in estimated bytes, that is shipped to every executor.
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _EDGE_BYTES = 48
-_EDGE_LIST = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
+_EDGE_LIST = "array<struct<x1:double,y1:double,x2:double,y2:double,ring:int>>"
 _CANDIDATE_BYTES = 96
 
 
@@ -75,9 +75,9 @@ def _ring_edges(ring: Column) -> Column:
 
 def polygon_edges(parts: DataFrame, key: str = "region_id") -> DataFrame:
     """One row per edge of every ring; a ring's last vertex connects to its first."""
-    rings = parts.select("ordinal", key, "part", F.explode("rings").alias("ring"))
-    return rings.select("ordinal", key, "part", F.explode(_ring_edges(F.col("ring"))).alias("e")).select(
-        "ordinal", key, "part", "e.x1", "e.y1", "e.x2", "e.y2"
+    rings = parts.select("ordinal", key, "part", F.posexplode("rings").alias("n", "ring"))
+    return rings.select("ordinal", key, "part", "n", F.explode(_ring_edges(F.col("ring"))).alias("e")).select(
+        "ordinal", key, "part", "e.x1", "e.y1", "e.x2", "e.y2", F.col("n").alias("ring")
     )
 
 
@@ -106,7 +106,7 @@ def build_region_index(
     edge_bands = edges.select(
         "ordinal",
         "part",
-        F.struct("x1", "y1", "x2", "y2").alias("edge"),
+        F.struct("x1", "y1", "x2", "y2", "ring").alias("edge"),
         F.greatest("x1", "x2").alias("edge_maxx"),
         F.explode(
             F.sequence(_cell(F.least("y1", "y2"), size), _cell(F.greatest("y1", "y2"), size))
@@ -159,22 +159,26 @@ def index_size_bytes(index: DataFrame) -> int:
     return int(cells * 32 + cands * _CANDIDATE_BYTES + edges * _EDGE_BYTES)
 
 
+# Indexes written by this application, by the content of their boundaries.
 _INDEXES: dict[tuple, tuple[str, int]] = {}
 
 
 def stored_region_index(
     regions: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES, key: str = "region_id"
 ) -> tuple[DataFrame, int]:
-    """The region index written once per application and boundary plan, and its size.
+    """The region index, written as a table, and its size.
 
-    The index is built, written as a table below the shared checkpoint folder
-    and measured from that table; later joins read the stored table instead of
-    rebuilding it, and the broadcast side is a plain scan.
+    The index lies below the shared checkpoint folder and is measured from there,
+    so the broadcast side is a plain scan.  It is used again only for boundaries
+    with the same content, which one pass over them tells by a hash; a table that
+    was replaced in place gets a new index.
     """
     from cartoflux.session import shared_path
 
     spark = regions.sparkSession
-    sig = (spark.sparkContext.applicationId, regions.semanticHash(), float(cell_degrees), key)
+    used = regions.select("ordinal", key, "geometry")
+    content = used.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    sig = (spark.sparkContext.applicationId, *content, float(cell_degrees), key)
     if sig not in _INDEXES:
         path = shared_path(spark, "region_index")
         build_region_index(regions, cell_degrees, key).write.mode("errorifexists").parquet(path)
@@ -200,11 +204,18 @@ def _crosses(e: Column, x: Column, y: Column) -> Column:
 
 
 def covers(edges: Column, x: Column, y: Column) -> Column:
-    """True when the point is on an edge or the eastward ray crosses an odd number of edges."""
-    crossings = F.aggregate(
-        edges, F.lit(0), lambda acc, e: acc + F.when(_crosses(e, x, y), 1).otherwise(0)
-    )
-    return F.exists(edges, lambda e: _on_edge(e, x, y)) | (crossings % 2 == 1)
+    """True when the point is on an edge, or inside the first ring and no later one.
+
+    A point is inside a ring when the eastward ray crosses it an odd number of times.
+    """
+
+    def inside(crossed: Column) -> Column:
+        odd = lambda ring: F.size(F.filter(crossed, lambda e: e["ring"] == ring)) % 2 == 1
+        return odd(F.lit(0)) & ~F.exists(crossed, lambda e: (e["ring"] > 0) & odd(e["ring"]))
+
+    # The one-element array makes the crossed edges a value that is computed once.
+    crossed = F.array(F.filter(edges, lambda e: _crosses(e, x, y)))
+    return F.exists(edges, lambda e: _on_edge(e, x, y)) | F.transform(crossed, inside)[0]
 
 
 def _first_covering(candidates: Column, x: Column, y: Column) -> Column:

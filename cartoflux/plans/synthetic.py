@@ -245,7 +245,8 @@ def synthetic_ranking(
     return top
 
 
-# Zero-argument generator functions for SQL; each call draws afresh per row.
+# Zero-argument generator functions for SQL: another value in each row, the same in each run
+# over equal partitions, except for UUIDs, which are always new.
 SQL_GENERATORS = {
     "randomUUID": ("STRING", "uuid()"),
     "randomString": (
@@ -255,9 +256,9 @@ SQL_GENERATORS = {
     ),
     "randomCountry": (
         "STRING",
-        "element_at(array({countries}), CAST(floor(rand() * {n_countries}) AS INT) + 1)",
+        "element_at(array({countries}), CAST(floor(rand(11) * {n_countries}) AS INT) + 1)",
     ),
-    "randomTemperature": ("INT", "CAST(floor(rand() * {span}) AS INT) + {low}"),
+    "randomTemperature": ("INT", "CAST(floor(rand(12) * {span}) AS INT) + {low}"),
 }
 
 
@@ -295,5 +296,5 @@ def sql_generator_functions(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(
         "SELECT id, randomUUID() AS uuid, randomString() AS words, randomCountry() AS country, "
         "randomTemperature() AS temperature, strangeOffset() AS offset "
-        f"FROM range(0, {int(n)}, 1, {default_slices(spark, int(n))})"
+        f"FROM range(0, {int(n)}, 1, {max(1, -(-int(n) // 100_000))})"
     )

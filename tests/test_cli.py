@@ -9,7 +9,7 @@ from cartoflux.__main__ import jobs, main
 
 def test_job_list_covers_the_plans():
     names = set(jobs())
-    assert {"facility_extraction", "region_density", "synthetic_ranking", "tuned_binary_classifier",
+    assert {"facility_extraction", "region_density", "synthetic_ranking", "gbt_binary_fit",
             "multiclass_digit_classifier", "history_latest_stream"} <= names
     assert "write_density_outputs" not in names
 

@@ -136,3 +136,24 @@ def test_albers_known_values(spark):
     assert albers_point(-75.0, 35.0, clarke) == pytest.approx((1885472.7, 1535925.0), abs=0.1)
     row = spark.range(1).select(albers_xy(F.lit(-75.0), F.lit(35.0), CONUS_ALBERS).alias("p")).first()["p"]
     assert (row["x"], row["y"]) == pytest.approx((1885428.4, -70817.0), abs=0.1)
+
+
+def _square(low, high):
+    low, high = float(low), float(high)
+    return [(low, low), (low, high), (high, high), (high, low), (low, low)]
+
+
+def test_overlapping_holes_and_replaced_boundaries(spark, scratch_dir):
+    schema = "ordinal long, region_id string, geometry array<array<array<struct<x:double,y:double>>>>"
+    points = spark.createDataFrame([(0, 4.6, 4.6), (1, 1.2, 1.2), (2, 3.0, 3.5), (3, 20.5, 20.5)], "id int, lon double, lat double")
+    path = f"{scratch_dir}/regions"
+
+    def found():
+        rows = sp.assign_regions(points, spark.read.parquet(path)).collect()
+        return {r["id"]: r["region_id"] for r in rows}
+
+    # Two holes overlap between 4 and 5; a point there is in both and stays outside the region.
+    spark.createDataFrame([(0, "a", [[_square(0, 10), _square(3, 5), _square(4, 6)]])], schema).write.parquet(path)
+    assert found() == {0: None, 1: "a", 2: "a", 3: None}
+    spark.createDataFrame([(0, "b", [[_square(20, 21)]])], schema).write.mode("overwrite").parquet(path)
+    assert found() == {0: None, 1: None, 2: None, 3: "b"}

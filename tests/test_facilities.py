@@ -188,9 +188,14 @@ def test_float_rounding_is_exact(spark, sf001):
     assert got == want
 
 
-def test_extraction_reads_nodes_once(spark, sf001):
-    plan = explain_text(fa.facility_extraction(spark, sf001, preview_rows=0))
-    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
-    assert len(pushed) == 2
-    assert sum("EqualTo(type,node)" in line for line in pushed) == 1
-    assert "RightOuter" in plan
+def test_box_nodes_pass_without_a_shuffle(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fa.facility_extraction(spark, sf001, preview_rows=0)._jdf.queryExecution().sparkPlan()
+        branches = [str(b) for b in (plan.children().apply(0), plan.children().apply(1))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joined, passed = sorted(branches, key=lambda b: "Join" not in b)
+    assert "Join" in joined and "Join" not in passed
+    assert "GreaterThanOrEqual(lon" in passed.partition("PushedFilters")[2]

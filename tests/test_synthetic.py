@@ -145,3 +145,11 @@ def test_ranks_by_distributed_prefix_sum(spark, sf001):
         small = ranking.value_ranks(df, "country", "temperature", descending).collect()
         large = ranking.value_ranks(df, "country", "temperature", descending, max_window_rows=5).collect()
         assert sorted(map(tuple, small)) == sorted(map(tuple, large))
+
+
+def test_sql_generators_repeat_and_vary(spark, sf001):
+    one, two = (
+        sy.sql_generator_functions(spark, sf001).select("id", "country", "temperature").orderBy("id").collect() for _ in range(2)
+    )
+    assert one == two
+    assert len({r["country"] for r in one}) == 15
