@@ -3,7 +3,8 @@
     python -m cartoflux region_density hdfs:///data/tables --out hdfs:///data/out/density
     python -m cartoflux --list
 
-The job reads its tables from ``<root>/<name>.parquet``.  With ``--out`` the
+The job reads its tables from ``<root>/<name>.parquet``
+(``--format orc``: ``<root>/<name>.orc``).  With ``--out`` the
 result is written there as Parquet (an existing folder is an error);
 ``--show`` prints the first rows.
 """
@@ -16,9 +17,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from cartoflux.plans import density, digits, facilities, history, streams, synthetic, tuning
+from cartoflux.plans import atlas, density, digits, facilities, history, streams, synthetic, tuning
 
-MODULES = (facilities, density, history, synthetic, tuning, digits, streams)
+MODULES = (facilities, density, atlas, history, synthetic, tuning, digits, streams)
 
 
 def jobs() -> dict[str, object]:
@@ -40,7 +41,8 @@ def jobs() -> dict[str, object]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cartoflux", description="Run one cartoflux job.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
-    parser.add_argument("root", nargs="?", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("root", nargs="?", help="folder holding the tables as <name>.<format>")
+    parser.add_argument("--format", default="parquet", help="file format of the input tables, e.g. orc")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print the first N result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -56,8 +58,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
     from cartoflux.session import build_session
+    from cartoflux.sources.tables import FORMAT_KEY
 
     spark = build_session(f"cartoflux-{args.job}")
+    spark.conf.set(FORMAT_KEY, args.format)
     result = registry[args.job](spark, args.root)
     if args.show:
         result.show(args.show, truncate=False)

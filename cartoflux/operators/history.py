@@ -11,10 +11,9 @@ ENTITY_KEY = ("type", "id")
 def latest_versions(history: DataFrame, key: tuple[str, ...] = ENTITY_KEY, version: str = "version") -> DataFrame:
     """Per key, the row of highest version; keys whose latest row is invisible are dropped.
 
-    ``max_by`` over a struct of the whole row is a hash aggregate with a
-    map-side partial step: each task ships one candidate row per key, so the
-    shuffle is bounded by the number of entities, not versions, and no sort of
-    the history is needed.  File order plays no part.
+    ``max_by`` over a struct of the whole row has a map-side partial step: each
+    task sorts its own rows by key and ships one candidate per key, so the shuffle
+    is bounded by the number of entities, not versions.  File order plays no part.
     """
     others = [c for c in history.columns if c not in key]
     latest = history.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))

@@ -7,9 +7,8 @@ group must fit in one.  Here the rank of a row is computed from a histogram:
 1. count rows per ``(group, value)`` - combined map-side, so the shuffle carries
    one row per distinct pair per task - and write that histogram once;
 2. a running sum over the histogram gives, for every distinct pair, the number
-   of rows of the group with a strictly lower (or higher) value: a window when
-   every group has few distinct values, a distributed prefix sum over range
-   partitions otherwise;
+   of rows of the group with a strictly lower (or higher) value, as a distributed
+   prefix sum over range partitions;
 3. rows join the histogram on ``(group, value)``.
 
 The histogram is as small as the number of distinct pairs; adaptive execution
@@ -22,70 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartoflux.session import shared_path
 
-# Largest histogram group, in distinct values, numbered by one window task.
-MAX_WINDOW_ROWS = 1_000_000
-ROWS_PER_RANGE = 1_000_000
 
+def value_ranks(df: DataFrame, group: str, value: str, descending: bool = False) -> DataFrame:
+    """Histogram ``(group, value, rank)``: 1 + rows of the group strictly before ``value``.
 
-def _window_before(hist: DataFrame, group: str, value: str, descending: bool) -> DataFrame:
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    before = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return hist.select(group, value, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-
-
-def _ranged_before(hist: DataFrame, group: str, value: str, descending: bool, rows: int) -> DataFrame:
-    """Rows strictly before each value by a distributed prefix sum.
-
-    The histogram is range-partitioned on ``(group, value)`` and written with
-    its partition number, so each partition holds a contiguous run of values.
-    Per-partition totals (a small table) give each partition's offset within
-    its group; a running sum inside the partition adds the rest.  No task ever
-    holds more than one partition of one group.
+    The histogram is range-partitioned on ``(group, value)`` and written with its
+    partition number, so each partition holds a contiguous run of values.
+    Per-partition totals (a small table) give each partition's offset within its
+    group; a running sum inside the partition adds the rest.  No task ever holds
+    more than one partition of one group.
     """
-    from cartoflux.session import shared_path
-
-    spark = hist.sparkSession
     order = F.col(value).desc() if descending else F.col(value).asc()
-    parts = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_RANGE))
-    path = shared_path(spark, "rank_ranges")
-    hist.repartitionByRange(parts, F.col(group), order).withColumn(
-        "_pid", F.spark_partition_id()
-    ).write.parquet(path)
-    ranged = spark.read.parquet(path)
+    path = shared_path(df.sparkSession, "rank_histogram")
+    hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    hist.repartitionByRange(F.col(group), order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     totals = ranged.groupBy("_pid", group).agg(F.sum("_n").alias("_t"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", group, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select("_pid", group, value, F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_in"))
-    return local.join(offsets, ["_pid", group]).select(group, value, (F.col("_off") + F.col("_in")).alias("_before"))
-
-
-def value_ranks(
-    df: DataFrame,
-    group: str,
-    value: str,
-    descending: bool = False,
-    max_window_rows: int = MAX_WINDOW_ROWS,
-) -> DataFrame:
-    """Histogram ``(group, value, rank)``: 1 + rows of the group strictly before ``value``.
-
-    The histogram is written once and its largest group measured; groups of up
-    to ``max_window_rows`` distinct values are numbered by a window, larger
-    ones by a distributed prefix sum.
-    """
-    from cartoflux.session import shared_path
-
-    spark = df.sparkSession
-    path = shared_path(spark, "rank_histogram")
-    df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).write.parquet(path)
-    hist = spark.read.parquet(path)
-    stats = hist.groupBy(group).count().agg(F.max("count").alias("m"), F.sum("count").alias("h")).first()
-    if (stats["m"] or 0) <= max_window_rows:
-        before = _window_before(hist, group, value, descending)
-    else:
-        before = _ranged_before(hist, group, value, descending, int(stats["h"]))
-    return before.select(group, value, (F.col("_before") + 1).cast("int").alias("rank"))
+    return local.join(offsets, ["_pid", group]).select(group, value, (F.col("_off") + F.col("_in") + 1).cast("int").alias("rank"))
 
 
 def with_rank(df: DataFrame, group: str, value: str, descending: bool = False) -> DataFrame:

@@ -168,7 +168,7 @@ def region_density_distinct(spark: SparkSession, root: str) -> DataFrame:
     return dn.attach_regions(counts, counties, ("name",)).select("region_id", "name", "facilities")
 
 
-def _assignment_sql(points_sql: str) -> str:
+def assignment_sql(points_sql: str) -> str:
     """Brute-force assignment: ``points_sql`` yields ``(rid, x, y, ...)``; adds ``region_id``."""
     return f"""
 WITH pts AS ({points_sql}),
@@ -210,18 +210,18 @@ SELECT pts.*, best.region_id FROM pts LEFT JOIN best USING (rid)
 
 
 POINT_IN_REGION_SQL = f"""
-SELECT id, x AS lon, y AS lat, region_id FROM ({_assignment_sql(
+SELECT id, x AS lon, y AS lat, region_id FROM ({assignment_sql(
     "SELECT row_number() OVER () AS rid, id, CAST(lon AS DOUBLE) AS x, CAST(lat AS DOUBLE) AS y "
     "FROM map_entities WHERE type = 'node'")})
 """
 
 POINT_IN_REGION_FLOAT_SQL = f"""
-SELECT id, CAST(x AS FLOAT) AS lon, CAST(y AS FLOAT) AS lat, region_id FROM ({_assignment_sql(
+SELECT id, CAST(x AS FLOAT) AS lon, CAST(y AS FLOAT) AS lat, region_id FROM ({assignment_sql(
     "SELECT row_number() OVER () AS rid, id, CAST(CAST(lon AS FLOAT) AS DOUBLE) AS x, "
     "CAST(CAST(lat AS FLOAT) AS DOUBLE) AS y FROM map_entities WHERE type = 'node'")})
 """
 
-_FACILITY_POINTS_SQL = _assignment_sql(
+_FACILITY_POINTS_SQL = assignment_sql(
     "SELECT row_number() OVER () AS rid, id, type, CAST(CAST(lon AS FLOAT) AS DOUBLE) AS x, "
     f"CAST(CAST(lat AS FLOAT) AS DOUBLE) AS y FROM ({FACILITY_EXTRACTION_SQL})"
 )
@@ -253,7 +253,7 @@ SELECT CAST(k AS INTEGER) AS colour_class,
 FROM s, range(1, 10) t(k)
 """
 
-_DISTINCT_POINTS_SQL = _assignment_sql(
+_DISTINCT_POINTS_SQL = assignment_sql(
     "SELECT row_number() OVER () AS rid, id, type, CAST(lon AS DOUBLE) AS x, CAST(lat AS DOUBLE) AS y "
     f"FROM ({FACILITY_EXTRACTION_TAGGED_NODES_SQL})"
 )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartoflux.functions.tags import matching_entries, tag_count, tags_empty, tag_value_in
 from cartoflux.operators import extraction as ex
+from cartoflux.session import shared_path
 from cartoflux.sinks.preview import preview
 from cartoflux.sources import tables
 
@@ -220,15 +221,18 @@ def facility_counts_by_editor(spark: SparkSession, root: str) -> DataFrame:
 
     A way point is attributed to the way's editor, a node point to the node's.
     Counts are combined map-side, so an account holding a large share of the
-    rows costs one partial row per task; the total comes from a one-row
-    aggregate joined on a constant key.
+    rows costs one partial row per task.  They are written once, and the total is
+    their sum, joined on a constant key.
     """
     points = ex.extract_facilities(tables.map_entities(spark, root), extra=("uid", "user"))
     per_editor = points.groupBy("uid", "user").agg(
         F.count(F.lit(1)).alias("facility_rows"),
         F.count_distinct("type", "id").alias("facilities"),
     )
-    total = points.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    path = shared_path(spark, "facility_editors")
+    per_editor.write.parquet(path)
+    per_editor = spark.read.parquet(path)
+    total = per_editor.agg(F.sum("facility_rows").alias("_total")).withColumn("_k", F.lit(1))
     return (
         per_editor.withColumn("_k", F.lit(1))
         .join(F.broadcast(total), "_k")

@@ -20,7 +20,7 @@ def facility_extraction_stream(
     """Extraction rows appended incrementally from the snapshot files."""
     out = out or shared_path(spark, "streams", "facilities")
     checkpoint = checkpoint or f"{out}_checkpoint"
-    ms.run_extraction_stream(spark, ms.table_glob(root, "map_entities"), out, checkpoint)
+    ms.run_extraction_stream(spark, ms.table_glob(spark, root, "map_entities"), out, checkpoint)
     return spark.read.parquet(out)
 
 
@@ -30,7 +30,7 @@ def facility_counts_stream(
     """Facility counts per county maintained from the streamed extraction table."""
     base = out or shared_path(spark, "streams", "facility_counts")
     points = f"{base}_points"
-    ms.run_extraction_stream(spark, ms.table_glob(root, "map_entities"), points, f"{points}_checkpoint")
+    ms.run_extraction_stream(spark, ms.table_glob(spark, root, "map_entities"), points, f"{points}_checkpoint")
     counts_checkpoint = checkpoint or f"{base}_checkpoint"
     ms.run_counts_stream(spark, points, tables.county_shapes(spark, root), base, counts_checkpoint)
     return spark.read.parquet(base)
@@ -42,5 +42,5 @@ def history_latest_stream(
     """The current snapshot kept up to date from streamed full-history rows."""
     out = out or shared_path(spark, "streams", "snapshot")
     checkpoint = checkpoint or f"{out}_checkpoint"
-    ms.run_history_stream(spark, ms.table_glob(root, "map_history"), out, checkpoint)
+    ms.run_history_stream(spark, ms.table_glob(spark, root, "map_history"), out, checkpoint)
     return ms.read_snapshot(spark, out)

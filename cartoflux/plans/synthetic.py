@@ -17,6 +17,7 @@ from cartoflux.functions import clock
 from cartoflux.functions import random as rnd
 from cartoflux.operators import ranking
 from cartoflux.sinks.preview import preview
+from cartoflux.session import shared_path
 from cartoflux.sources import tables
 
 UNIFORM_SEED = 10
@@ -233,13 +234,16 @@ def synthetic_ranking(
     """The whole synthetic job: generate, rank within country, keep the rows of highest rank.
 
     The generated rows are never materialised whole: the rank histogram and the
-    final top-k both read the same deterministic generator.
+    final top-k both read the same deterministic generator.  The few rows kept are
+    written once, for the preview and the result alike.
     """
     instant = instant or dt.datetime.now(dt.timezone.utc)
     zone = _session_zone(spark, zone)
     rows = generate_readings(synthetic_id_range(spark, root), instant, zone, seed)
     ranked = ranking.with_rank(rows, "country", "temperature").select(*SYNTHETIC_COLUMNS, "rank")
-    top = ranking.highest_ranked(ranked, n_show)
+    path = shared_path(spark, "synthetic_ranking")
+    ranking.highest_ranked(ranked, n_show).write.parquet(path)
+    top = ranking.highest_ranked(spark.read.parquet(path), n_show)
     if preview_rows:
         preview(top, preview_rows, truncate=False)
     return top

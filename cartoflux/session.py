@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import importlib.util
+import io
+import os
+import re
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage, keep streaming state or stage intermediate tables
     write below it, so every executor can read what another one wrote.  When
     the setting is absent, a ``_checkpoints`` folder below the SQL warehouse
-    is used instead.
+    is used instead; on a cluster, that must not be a local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -47,6 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         # Unset: fall back to a folder below the session's warehouse, which a
         # cluster keeps on shared storage, and register it for RDD checkpoints.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if not one_machine and re.match(r"file:|(?!\w+:)", warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; the warehouse is a local folder")
         root = f"{warehouse}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -63,29 +71,24 @@ _SHIPPED_KEY = "cartoflux.package.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Deployments normally ship it with ``--py-files``; when the checkpoint root
-    is a local or mounted folder, the package is zipped there once per
-    session and added with ``addPyFile`` so Python tasks can import it.
+    The package is zipped into the checkpoint root, through Hadoop's file systems, so any
+    kind of shared storage will do, and added with ``addPyFile`` once per session.
     """
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
-    import importlib.util
-    import os
-    import zipfile
-
-    root = checkpoint_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        return
-    pkg_dir = os.path.dirname(importlib.util.find_spec("cartoflux").origin)
-    folder = os.path.join(local, "py", uuid.uuid4().hex)
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "cartoflux.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
+    folder = os.path.dirname(importlib.util.find_spec("cartoflux").origin)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for base, _dirs, files in os.walk(folder):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(folder)))
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{shared_path(spark, 'py')}/cartoflux.zip")
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    out = system.create(path)
+    out.write(packed.getvalue())
+    out.close()
+    context.addPyFile(system.makeQualified(path).toString())
     spark.conf.set(_SHIPPED_KEY, "true")

@@ -37,21 +37,17 @@ def feature_json(properties: list[str], geometry: str = "geometry") -> Column:
 
 
 def write_feature_collection(features: DataFrame, path: str, column: str = "feature", order_by: str | None = None) -> None:
-    """Write ``features`` as one FeatureCollection file in folder ``path``.
+    """Write ``features`` as one FeatureCollection file in folder ``path``, one feature per line.
 
-    One file means one writer task: use it for region-level outputs whose size
-    is bounded by the boundary table, not by the point data.
+    One file means one writer task, which sorts the features and spills if need be:
+    use it for region-level outputs whose size is bounded by the boundary table.
     """
-    key = F.col(order_by) if order_by else F.lit(0)
-    ordered = F.transform(
-        F.sort_array(F.collect_list(F.struct(key.alias("k"), F.col(column).alias("f")))),
-        lambda s: s["f"],
+    spark = features.sparkSession
+    key = (F.col(order_by) if order_by else F.lit("")).cast("string")
+    frame = spark.createDataFrame(
+        [(0, None, '{"type":"FeatureCollection","features":['), (2, None, "]}")], "part int, key string, value string"
     )
-    collection = features.agg(
-        F.concat(
-            F.lit('{"type":"FeatureCollection","features":['),
-            F.coalesce(F.array_join(ordered, ","), F.lit("")),
-            F.lit("]}"),
-        ).alias("value")
-    )
-    collection.coalesce(1).write.mode("errorifexists").text(path)
+    lines = features.select(F.lit(1).alias("part"), key.alias("key"), F.col(column).alias("value")).unionAll(frame)
+    ordered = lines.repartition(1).sortWithinPartitions("part", "key", "value").withColumn("line", F.monotonically_increasing_id())
+    comma = F.when((F.col("part") == 1) & (F.col("line") > 1), ",").otherwise("")
+    ordered.select(F.concat(comma, "value").alias("value")).write.mode("errorifexists").text(path)

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from cartoflux.sources.tables import GEOMETRY
 
-POLYGON = 5
+NO_SHAPE = 0
+POLYGONS = (5, 15, 25)  # plain, with heights, with measures; x and y lie alike in all three
 
 # Attribute-table fields of a county boundary archive and the columns they fill.
 COUNTY_ATTRIBUTES = {
@@ -51,9 +52,11 @@ def read_shp(blob: bytes) -> list[list[list[list[tuple[float, float]]]]]:
         body = blob[pos + 8 : pos + 8 + words * 2]
         pos += 8 + words * 2
         shape_type = struct.unpack("<i", body[:4])[0]
-        if shape_type != POLYGON:
+        if shape_type == NO_SHAPE:
             out.append([])
             continue
+        if shape_type not in POLYGONS:
+            raise ValueError(f"record {len(out)} has shape type {shape_type}, which is no polygon")
         n_parts, n_points = struct.unpack("<ii", body[36:44])
         parts = list(struct.unpack(f"<{n_parts}i", body[44 : 44 + 4 * n_parts]))
         start = 44 + 4 * n_parts

@@ -122,6 +122,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+FORMAT_KEY = "cartoflux.table.format"
+
+
 class SchemaMismatch(ValueError):
     """A declared column is missing from the files or stored with another type."""
 
@@ -162,14 +165,20 @@ def read_checked(
     return df.select(*[f.name for f in schema.fields])
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` below a table folder."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_format(spark: SparkSession) -> str:
+    """File format of the input tables: the session's ``cartoflux.table.format``, by default ``parquet``."""
+    return spark.conf.get(FORMAT_KEY, "parquet")
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` below a table folder: ``<root>/<name>.<format>``."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Schema-checked scan of one of the project's tables below ``root``."""
-    return read_checked(spark, table_path(root, name), SCHEMAS[name], fmt)
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Schema-checked scan of one of the tables below ``root``, in the session's format unless one is given."""
+    fmt = fmt or table_format(spark)
+    return read_checked(spark, table_path(root, name, fmt), SCHEMAS[name], fmt)
 
 
 def map_entities(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,10 @@
   floats, assigns counties through a stream-static join with the broadcast
   region index and keeps running counts per county in the state store; each
   micro-batch replaces the counts table with the current totals.
-* :func:`run_history_stream` - history rows in any order; a stateful aggregate
-  keeps, per entity, the row of highest version (deletions included, so a
-  deletion arriving first keeps older versions out); each micro-batch writes
-  only the entities it changed, and periodic compaction folds them into a base.
+* :func:`run_history_stream` - history rows in any order; each micro-batch writes
+  its row of highest version per entity (deletions included, so a deletion
+  arriving first keeps older versions out), and periodic compaction folds the
+  batches into a base.  Nothing is held in a state store.
 
 All progress and state live in checkpoint folders below the shared checkpoint
 root; a stopped query restarts from its checkpoint with nothing lost or
@@ -31,20 +31,21 @@ from cartoflux.operators import density as dn
 from cartoflux.operators import extraction as ex
 from cartoflux.operators import spatial as sp
 from cartoflux.operators.history import ENTITY_KEY
-from cartoflux.sources.tables import MAP_ENTITY_SCHEMA
+from cartoflux.sources.tables import MAP_ENTITY_SCHEMA, table_format, table_path
 
 
 def read_stream(spark: SparkSession, path: str, schema=MAP_ENTITY_SCHEMA, max_files: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` (a folder or glob) as a stream with a declared schema."""
+    """Files of the session's table format under ``path`` (a folder or glob) as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.format(table_format(spark)).load(path)
 
 
-def table_glob(root: str, name: str) -> str:
-    """A glob that matches a table stored as ``<root>/<name>.parquet``, file or folder."""
-    return f"{root.rstrip('/')}/{name}.parque[t]"
+def table_glob(spark: SparkSession, root: str, name: str) -> str:
+    """A glob that matches a table stored as ``<root>/<name>.<format>``, file or folder."""
+    path = table_path(root, name, table_format(spark))
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -149,8 +150,7 @@ def read_snapshot(spark: SparkSession, table: str, columns: list[str] | None = N
 def _upsert_changes(table: str, columns: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*ENTITY_KEY, "_row.*").select(*columns)
-        changed.write.mode("overwrite").parquet(f"{_changes_path(table)}/batch_id={batch_id}")
+        _latest_rows(batch, columns).write.mode("overwrite").parquet(f"{_changes_path(table)}/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             base, changes = _base_and_changes(spark, table, upto=batch_id)
             parts = [d.select(*columns) for d in (base, changes) if d is not None]
@@ -171,20 +171,16 @@ def run_history_stream(
 ) -> StreamingQuery:
     """Keep the snapshot table ``out`` up to date from streamed history rows.
 
-    The state store keeps the highest-version row of every entity.  In update
-    mode each micro-batch emits only the entities it touched; they are written
-    as that batch's change set (replacing it if the batch is replayed after a
-    restart), deletions included.  Every ``compact_every`` batches the latest
-    base and the changes since are merged into a new base.  Read the live
-    snapshot with :func:`read_snapshot`.
+    Each micro-batch is reduced to its highest version per entity and written as that
+    batch's change set, deletions included; a batch replayed after a restart replaces
+    its own.  Every ``compact_every`` batches the latest base and the changes since
+    are merged into a new base; folders that it covers are no longer read and may be
+    removed by whoever keeps the table.  Read the live snapshot with
+    :func:`read_snapshot`.
     """
     history = read_stream(spark, source, max_files=max_files)
-    others = [c for c in history.columns if c not in ENTITY_KEY]
-    latest = history.groupBy(*ENTITY_KEY).agg(F.max_by(F.struct(*others), F.col("version")).alias("_row"))
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_changes(out, history.columns, compact_every))
+    writer = history.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _upsert_changes(out, history.columns, compact_every)
     )
     if once:
         return _run(writer.trigger(availableNow=True).start())

@@ -73,9 +73,20 @@ def test_history_stream_out_of_order(spark, sf001, scratch_dir):
         _copy_arrival(part, landing, f"h{i}")
         ms.run_history_stream(spark, landing, out, ck, compact_every=2)
     assert os.path.exists(os.path.join(out, "_base"))
+    assert not any(name.startswith("state") for name in os.listdir(ck))
     assert_same(ms.read_snapshot(spark, out), sf001, hi.HISTORY_LATEST_VERSIONS_SQL)
 
 
+def test_counts_stream_with_restart(spark, sf001, scratch_dir):
+    parts = _land_in_parts(tables.map_entities(spark, sf001), os.path.join(scratch_dir, "parts"), 2, ["type", "id"])
+    landing, points, counts = (os.path.join(scratch_dir, name) for name in ("landing", "points", "counts"))
+    for i, part in enumerate(parts):
+        _copy_arrival(part, landing, f"a{i}")
+        ms.run_extraction_stream(spark, landing, points, f"{points}_ck")
+        ms.run_counts_stream(spark, points, tables.county_shapes(spark, sf001), counts, f"{counts}_ck")
+    assert_same(spark.read.parquet(counts), sf001, de.FACILITY_COUNT_BY_REGION_SQL)
+
+
 def test_registered_streams(spark, sf001, scratch_dir):
     df = streams.facility_counts_stream(spark, sf001, out=os.path.join(scratch_dir, "counts"))
     assert_same(df, sf001, de.FACILITY_COUNT_BY_REGION_SQL)

@@ -7,19 +7,20 @@ import os
 import struct
 import zipfile
 
+import pytest
 from pyspark.sql import types as T
 
-from cartoflux.sources.shapefile import read_shapefile_archives
+from cartoflux.sources.shapefile import read_shapefile_archives, read_shp
 
 
-def _record(rings) -> bytes:
+def _record(rings, kind: int = 5) -> bytes:
     pts = [p for r in rings for p in r]
     xs, ys = [p[0] for p in pts], [p[1] for p in pts]
     parts, n = [], 0
     for r in rings:
         parts.append(n)
         n += len(r)
-    body = struct.pack("<i4d2i", 5, min(xs), min(ys), max(xs), max(ys), len(rings), n)
+    body = struct.pack("<i4d2i", kind, min(xs), min(ys), max(xs), max(ys), len(rings), n)
     body += struct.pack(f"<{len(parts)}i", *parts) + b"".join(struct.pack("<2d", *p) for p in pts)
     return body
 
@@ -56,3 +57,17 @@ def test_rings_group_into_polygons(spark, scratch_dir):
     assert first == [[outer, hole]]
     second = [[[(v["x"], v["y"]) for v in ring] for ring in poly] for poly in rows[1]["geometry"]]
     assert second == [[outer], [island]]
+
+
+def test_shape_types():
+    # A made-up square, once with the trailing heights that type 15 adds.
+    ring = [(0.0, 0.0), (0.0, 4.0), (4.0, 4.0), (4.0, 0.0), (0.0, 0.0)]
+
+    def file(*bodies: bytes) -> bytes:
+        records = b"".join(struct.pack(">2i", i + 1, len(b) // 2) + b for i, b in enumerate(bodies))
+        return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, 50 + len(records) // 2).ljust(100, b"\0") + records
+
+    heights = struct.pack("<7d", *[1.0] * 7)
+    assert read_shp(file(_record([ring], 15) + heights, struct.pack("<i", 0), _record([ring], 25))) == [[[ring]], [], [[ring]]]
+    with pytest.raises(ValueError, match="shape type 3"):
+        read_shp(file(_record([ring], 3)))

@@ -141,10 +141,15 @@ def test_ranks_by_distributed_prefix_sum(spark, sf001):
     from cartoflux.operators import ranking
 
     df = spark.read.parquet(f"{sf001}/readings.parquet").select("id", "country", "temperature")
+    values = [(r["country"], r["temperature"]) for r in df.collect()]
     for descending in (False, True):
-        small = ranking.value_ranks(df, "country", "temperature", descending).collect()
-        large = ranking.value_ranks(df, "country", "temperature", descending, max_window_rows=5).collect()
-        assert sorted(map(tuple, small)) == sorted(map(tuple, large))
+        got = {(r["country"], r["temperature"]): r["rank"] for r in ranking.value_ranks(df, "country", "temperature", descending).collect()}
+        want = {}
+        for country in {c for c, _ in values}:
+            ordered = sorted((t for c, t in values if c == country), reverse=descending)
+            for place, t in reversed(list(enumerate(ordered, start=1))):
+                want[country, t] = place
+        assert got == want
 
 
 def test_sql_generators_repeat_and_vary(spark, sf001):
