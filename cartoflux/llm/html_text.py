@@ -32,6 +32,9 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEAD = set("base link meta noscript script style template title".split())  # anything else ends an open head
+# Elements that may stand within a paragraph and whose content closes nothing around them.
+ISLANDS = set("button canvas iframe noscript object script select style svg template title".split())
 # An element that starts closes open ones of these kinds, up to the given boundary.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
@@ -40,39 +43,36 @@ CLOSES = {
 
 
 class Node:
-    """A block element with its runs of text and child blocks in page order."""
+    """An element with its runs of text and child blocks in page order."""
 
-    __slots__ = ("name", "parent", "items", "tags", "chars", "link_tags", "link_chars", "density", "total")
+    __slots__ = ("name", "parent", "items", "tags", "chars", "link_tags", "link_chars", "density", "total", "skipped", "every", "links")
 
-    def __init__(self, name: str, parent: Node | None):
+    def __init__(self, name: str, parent: Node | None, skipped: bool = False, links: int = 0):
         self.name, self.parent = name, parent
         self.items: list[Node | list[str]] = []
         self.tags, self.chars, self.link_tags, self.link_chars = 1, 0, 0, 0
         self.density = self.total = 0.0
+        self.skipped = skipped or parent is not None and parent.skipped
+        # Below skipped and inline nodes inline elements are nodes too, so that end tags find their own.
+        self.every = self.skipped or name in INLINE or parent is not None and parent.every
+        self.links = links  # open links around the node, to go on with after it
 
 
 class _Builder(HTMLParser):
-    """Builds the tree of blocks and leaves out what is never part of an article."""
+    """Builds the tree of blocks; what is never part of an article is followed, but not kept."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
-        self.skip: list[str] = []  # open elements inside a skipped one
         self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skip:
-            if tag == self.skip[0]:
-                self.skip.append(tag)
-            return
+        if self.at.name == "head" and tag not in HEAD:
+            self.at = self.at.parent
         if tag in ("html", "body"):
             return
-        if self._boilerplate(tag, attrs):
-            if tag not in VOID:
-                self.skip.append(tag)
-                self.at.items.append([])  # text before and after stays apart
-            return
-        if tag in INLINE:
+        skipped = self.at.skipped or self._boilerplate(tag, attrs)
+        if tag in INLINE and not skipped and not self.at.every:
             self.at.tags += 1
             if tag == "a":
                 self.at.link_tags += 1
@@ -80,15 +80,20 @@ class _Builder(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
-        closes, until = CLOSES.get(tag, ({"p"}, {"td", "th", "li"}))
-        node = self.at
-        while node.parent and node.name not in until:
-            if node.name in closes or node.name == "p":
-                self.at = node.parent
-            node = node.parent
-        self.links = 0
-        child = Node(tag, self.at)
-        self.at.items.append(child)
+        if tag not in INLINE and tag not in ISLANDS:
+            closes, until = CLOSES.get(tag, ({"p"}, {"td", "th", "li"}))
+            node = self.at
+            while node.parent and node.name not in until and node.name not in ISLANDS:
+                if node.name in closes or node.name == "p":
+                    self.at = node.parent
+                node = node.parent
+            skipped = self.at.skipped or self._boilerplate(tag, attrs)
+        child = Node(tag, self.at, skipped, self.links if skipped else 0)
+        if not skipped:
+            self.links = 0
+            self.at.items.append(child)
+        elif not self.at.skipped and tag not in VOID:
+            self.at.items.append([])  # text before and after stays apart
         if tag not in VOID:
             self.at = child
 
@@ -111,22 +116,23 @@ class _Builder(HTMLParser):
         return node is not None
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skip:
-            if tag == self.skip[0]:
-                self.skip.pop()
+        inline = tag in INLINE
+        if inline and not self.at.every:
+            if tag == "a":
+                self.links = max(0, self.links - 1)
             return
-        if tag == "a":
-            self.links = max(0, self.links - 1)
-        if tag in INLINE or tag in ("html", "body"):
+        if tag in ("html", "body"):
             return
         node = self.at
-        while node.parent and node.name != tag:
+        while node.parent and node.name != tag and (node.every or not inline):
             node = node.parent
-        if node.parent:
-            self.at, self.links = node.parent, 0
+        if node.parent and node.name == tag:
+            self.at, self.links = node.parent, node.links
 
     def handle_data(self, data: str) -> None:
-        if self.skip or not data:
+        if self.at.name == "head" and data.strip():
+            self.at = self.at.parent
+        if self.at.skipped or not data:
             return
         items = self.at.items
         if not items or isinstance(items[-1], Node):

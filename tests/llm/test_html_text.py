@@ -35,6 +35,24 @@ def test_page(html, text):
         assert found == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<p class=notice>Cookies{ARTICLE.replace('</p>', '')}", TEXT),
+        (f"<div><div class=menu>Home</div></div><div><div class=share><b>Share</div>{ARTICLE}</div>", TEXT),
+        (f"<div><span class=ad>Buy <span>this</span> now</div><div>{ARTICLE}</div>", TEXT),
+        (f"<section><nav><ul><li>Home</section><section>{ARTICLE}</section>", TEXT),
+        ("<article><ul><li class=share>Share<li>one<li>two</ul></article>", "one\n\ntwo"),
+        ("<article><table><tr><td class=ad>Ad<td>one<td>two</table></article>", "one\n\ntwo"),
+        (f"<html><head><title>T</title><meta charset=utf-8><body>{ARTICLE}", TEXT),
+        (f"<head><title>T</title>{ARTICLE}", TEXT),
+        ("<article><p>one <svg><g><text>drawn</text></g></svg>two <button><div>Press</div></button>three</article>", "one\n\ntwo\n\nthree"),
+    ],
+)
+def test_skipped_elements_end_without_their_end_tag(html, text):
+    assert main_text(html) == text
+
+
 def test_table(spark):
     rows = [(1, "u", ARTICLE, 1), (1, "u", ARTICLE, 1), (None, None, None, 2), (3, "v", "<p>" + "word " * 300_000, 3)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
