@@ -1,13 +1,14 @@
 """Language identification with a character n-gram presence kernel.
 
 The kernel of two texts is the share of blended n-grams (one to three
-characters) that both contain.  A bounded set of landmark texts maps a text to
-its Nyström features, and one kernel ridge regression per language scores them.
-Whole batches of texts are scored by two matrix products.
+characters) that both contain.  N-grams are made of the real letters of any script
+and hashed to 31 bits.  A bounded set of landmark texts maps a text to its Nyström
+features, and one kernel ridge regression per language scores them.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,51 +20,54 @@ from pyspark.sql import types as T
 
 from cartoflux.session import ship_package
 
-SYMBOLS = 64  # classes of characters; 0 separates words
-GRAMS = SYMBOLS + SYMBOLS**2 + SYMBOLS**3
+BORDER = 1  # stands for all characters between words
+DIGIT = 21  # bits of a character in an n-gram's number
 TEXT_BLOCK = 1 << 20  # characters of a text looked at together
 SCORE_ROWS = 512  # texts in one matrix product
 SHARPNESS = 6.0  # turns regression values into a probability-like score
 
-# Class of each character: a-z and the letters of Latin-1 have their own as far as
-# they go, all other letters share the remaining classes by code point.
+# Lower-case code point of each letter, the code point of each combining mark (vowel
+# signs of many scripts are marks) and ``BORDER`` for all other characters.
 _LOOKUP: np.ndarray | None = None
 
 
 def _symbols() -> np.ndarray:
     global _LOOKUP
     if _LOOKUP is None:
-        classes = np.zeros(0x110000, np.uint8)
+        symbols = np.full(0x110000, BORDER, np.uint64)
         for code in range(0x110000):
             char = chr(code)
             if char.isalpha():
-                low = ord(char.lower()[0])
-                if 97 <= low <= 122:
-                    classes[code] = low - 96
-                elif 0xDF <= low <= 0xFF:
-                    classes[code] = 27 + low - 0xDF
-                else:
-                    classes[code] = 60 + (low >> 7) % 4
-        _LOOKUP = classes
+                symbols[code] = ord(char.lower()[0])
+            elif unicodedata.category(char) in ("Mn", "Mc"):
+                symbols[code] = code
+        _LOOKUP = symbols
     return _LOOKUP
 
 
+def _hashed(numbers: np.ndarray) -> np.ndarray:
+    return (numbers * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int32)
+
+
+# N-grams of borders only say nothing about the language.
+BLANK = _hashed(np.array([BORDER, BORDER << DIGIT | BORDER, (BORDER << DIGIT | BORDER) << DIGIT | BORDER], np.uint64))
+
+
 def text_grams(text: str | None) -> np.ndarray:
-    """The distinct n-gram numbers of a whole text; empty if it has no letter."""
-    present = np.zeros(GRAMS, bool)
+    """The distinct hashed n-grams of a whole text in ascending order; empty if it has no letter."""
     text = text or ""
-    lookup = _symbols()
+    if not any(map(str.isalpha, text)):
+        return np.zeros(0, np.int32)
+    lookup, shift, parts = _symbols(), np.uint64(DIGIT), []
     for at in range(0, len(text), TEXT_BLOCK):
         # Blocks overlap by two characters, so no n-gram is missed.
         codes = np.frombuffer(text[max(0, at - 2) : at + TEXT_BLOCK].encode("utf-32-le", "surrogatepass"), "<u4")
-        one = lookup[codes].astype(np.int32)
-        present[one] = True
-        two = one[:-1] * SYMBOLS + one[1:]
-        present[SYMBOLS + two] = True
-        present[SYMBOLS + SYMBOLS**2 + two[:-1] * SYMBOLS + one[2:]] = True
-    # N-grams of separators only say nothing about the language.
-    present[[0, SYMBOLS, SYMBOLS + SYMBOLS**2]] = False
-    return np.flatnonzero(present)
+        one = lookup[codes]
+        two = one[:-1] << shift | one[1:]
+        three = two[:-1] << shift | one[2:]
+        parts.append(np.unique(_hashed(np.concatenate((one, two, three)))))
+    grams = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
+    return grams[~np.isin(grams, BLANK)]
 
 
 @dataclass
@@ -71,18 +75,24 @@ class LanguageModel:
     """Landmark n-grams and ridge weights; ``predict`` scores texts."""
 
     languages: list[str]
-    column: np.ndarray  # n-gram number -> column of ``landmarks``, 0 for none
-    landmarks: np.ndarray  # columns x landmarks, scaled presence
+    grams: np.ndarray  # all n-grams of the landmarks, ascending
+    starts: np.ndarray  # where each n-gram's landmarks begin in ``holders``, and the end
+    holders: np.ndarray  # landmarks that hold each n-gram
+    scale: np.ndarray  # one over the root of each landmark's number of n-grams
     weights: np.ndarray  # landmarks x languages
 
     def kernel(self, grams: list[np.ndarray]) -> np.ndarray:
-        """Kernel values of texts, given as n-gram numbers, with all landmarks."""
-        present = np.zeros((len(grams), len(self.landmarks)), np.float32)
-        for row, own in zip(present, grams):
-            row[self.column[own]] = 1
-        present[:, 0] = 0
-        present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-        return present @ self.landmarks
+        """Kernel values of texts, given as n-grams, with all landmarks."""
+        shared = np.zeros((len(grams), len(self.scale)), np.float32)
+        if not len(self.grams):
+            return shared
+        for row, own in zip(shared, grams):
+            place = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+            place = place[self.grams[place] == own]
+            first, counts = self.starts[place], self.starts[place + 1] - self.starts[place]
+            listed = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            row[:] = np.bincount(self.holders[listed], minlength=len(row)) / np.sqrt(max(1, len(place)))
+        return shared * self.scale
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Best language and its score for each text; ``und`` and 0 without letters."""
@@ -104,7 +114,8 @@ class LanguageModel:
 def _fit(grams: list[np.ndarray], labels: list[str], landmarks: int, ridge: float) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros(GRAMS, np.int32), np.zeros((1, 0), np.float32), np.zeros((0, 0)))
+        none = np.zeros(0, np.int32)
+        return LanguageModel([], none, np.zeros(1, np.int64), none, np.zeros(0, np.float32), np.zeros((0, 0)))
     # Landmarks are the first texts of each language in turn.
     place = {name: 0 for name in languages}
     order = []
@@ -112,15 +123,14 @@ def _fit(grams: list[np.ndarray], labels: list[str], landmarks: int, ridge: floa
         order.append((place[name], name, i))
         place[name] += 1
     chosen = [i for _, _, i in sorted(order)[:landmarks]]
-    used = np.unique(np.concatenate([grams[i] for i in chosen] + [np.zeros(0, np.int64)]))
-    column = np.zeros(GRAMS, np.int32)
-    column[used] = np.arange(1, len(used) + 1)
-    basis = np.zeros((len(used) + 1, len(chosen)), np.float32)
-    for j, i in enumerate(chosen):
-        basis[column[grams[i]], j] = 1 / np.sqrt(max(1, len(grams[i])))
-    model = LanguageModel(languages, column, basis, np.zeros((len(chosen), len(languages))))
+    held = np.concatenate([grams[i] for i in chosen])
+    holders = np.repeat(np.arange(len(chosen), dtype=np.int32), [len(grams[i]) for i in chosen])
+    used, starts = np.unique(np.sort(held), return_index=True)
+    scale = np.array([1 / np.sqrt(max(1, len(grams[i]))) for i in chosen], np.float32)
+    holders = holders[np.argsort(held, kind="stable")]
+    model = LanguageModel(languages, used, np.append(starts, len(held)), holders, scale, np.zeros((len(chosen), len(languages))))
     # Nyström features are K(x, landmarks) K(landmarks, landmarks)^(-1/2).
-    values, vectors = np.linalg.eigh((basis.T @ basis).astype(np.float64))
+    values, vectors = np.linalg.eigh(model.kernel([grams[i] for i in chosen]).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
     features = model.kernel(grams) @ root
     wanted = np.array([[1.0 if label == name else -1.0 for name in languages] for label in labels])
@@ -138,7 +148,7 @@ def train(
 
     The fit uses at most ``per_language`` texts of each of the ``max_languages`` most
     frequent languages, chosen by a hash of the text, and ``landmarks`` of them as
-    landmarks.  Only the texts' n-gram numbers reach the session.
+    landmarks.  Only the texts' hashed n-grams reach the session.
     """
     known = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
@@ -156,7 +166,7 @@ def train(
     ship_package(labelled.sparkSession)
     rows = texts.mapInArrow(run, "lang string, n int, grams array<int>").dropDuplicates(["lang", "n"]).toPandas()
     rows = rows[rows["grams"].map(len) > 0].sort_values(["n", "lang"])
-    return _fit([np.asarray(g, np.int64) for g in rows["grams"]], list(rows["lang"]), landmarks, ridge)
+    return _fit([np.asarray(g, np.int32) for g in rows["grams"]], list(rows["lang"]), landmarks, ridge)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
