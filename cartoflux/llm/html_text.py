@@ -20,8 +20,9 @@ from cartoflux.llm.common import record_batches
 from cartoflux.session import ship_package
 
 # Elements that are never part of an article, with all they hold.
-SKIPPED = set("script style noscript template head nav aside footer form menu iframe object svg canvas select button dialog title".split())
-# Words in class, id or role that mark the same for any element but body, article and main.
+SKIPPED = set("script style noscript template head nav aside footer menu iframe object svg canvas select button dialog title".split())
+# A class, id or role made of these words only marks the same for any element but body, article
+# and main.  Names that merely hold such a word (has-sidebar) often belong to the article's frame.
 MARKS = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter "
     "subscribe nav navbar navigation menu breadcrumb breadcrumbs sidebar aside widget related share social comment comments "
@@ -45,7 +46,7 @@ CLOSES = {
 class Node:
     """An element with its runs of text and child blocks in page order."""
 
-    __slots__ = ("name", "parent", "items", "tags", "chars", "link_tags", "link_chars", "density", "total", "skipped", "every", "links")
+    __slots__ = ("name", "parent", "items", "tags", "chars", "link_tags", "link_chars", "density", "total", "skipped", "every", "links", "marked")
 
     def __init__(self, name: str, parent: Node | None, skipped: bool = False, links: int = 0):
         self.name, self.parent = name, parent
@@ -56,6 +57,15 @@ class Node:
         # Below skipped and inline nodes inline elements are nodes too, so that end tags find their own.
         self.every = self.skipped or name in INLINE or parent is not None and parent.every
         self.links = links  # open links around the node, to go on with after it
+        self.marked = False
+
+
+def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's names say that it is no part of an article."""
+    if tag in ("article", "main"):
+        return False
+    names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower().replace("_", "-").split()
+    return tag == "form" or any(MARKS.issuperset(name.split("-")) for name in names)
 
 
 class _Builder(HTMLParser):
@@ -71,8 +81,8 @@ class _Builder(HTMLParser):
             self.at = self.at.parent
         if tag in ("html", "body"):
             return
-        skipped = self.at.skipped or self._boilerplate(tag, attrs)
-        if tag in INLINE and not skipped and not self.at.every:
+        skipped, marked = self.at.skipped or self._boilerplate(tag, attrs), _marked(tag, attrs)
+        if tag in INLINE and not skipped and not marked and not self.at.every:
             self.at.tags += 1
             if tag == "a":
                 self.at.link_tags += 1
@@ -88,9 +98,10 @@ class _Builder(HTMLParser):
                     self.at = node.parent
                 node = node.parent
             skipped = self.at.skipped or self._boilerplate(tag, attrs)
-        child = Node(tag, self.at, skipped, self.links if skipped else 0)
+        child = Node(tag, self.at, skipped, self.links if skipped or marked else 0)
+        child.marked = marked
         if not skipped:
-            self.links = 0
+            self.links = child.link_tags = int(tag == "a")
             self.at.items.append(child)
         elif not self.at.skipped and tag not in VOID:
             self.at.items.append([])  # text before and after stays apart
@@ -102,12 +113,7 @@ class _Builder(HTMLParser):
             return True
         if tag == "header" and not self._inside("article", "main"):
             return True
-        if tag in ("article", "main") or not attrs:
-            return False
-        words = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        if any(name == "hidden" for name, _ in attrs):
-            return True
-        return bool(words) and not MARKS.isdisjoint(words.replace("-", " ").replace("_", " ").split())
+        return tag not in ("article", "main") and any(name == "hidden" for name, _ in attrs)
 
     def _inside(self, *names: str) -> bool:
         node = self.at
@@ -144,6 +150,38 @@ class _Builder(HTMLParser):
             self.at.link_chars += size
 
 
+def _drop_marked(root: Node) -> None:
+    """Take out marked elements, except those that hold most of the page's text.
+
+    A page with a single article (or main) element says itself where its article is;
+    what is marked beside that element goes, however long it is.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(item for item in node.items if isinstance(item, Node))
+    if not any(node.marked for node in nodes):
+        return
+    sizes = {node: node.chars for node in nodes}
+    for node in reversed(nodes[1:]):
+        sizes[node.parent] += sizes[node]
+    related, outermost = set(), []  # nodes inside article elements
+    for node in nodes:
+        if node.parent in related:
+            related.add(node)
+        elif node.name in ("article", "main") and sizes[node]:
+            related.add(node)
+            outermost.append(node)
+    if len(outermost) == 1:
+        node = outermost[0]
+        while node := node.parent:
+            related.add(node)
+    else:
+        related.update(nodes)
+    drop = {node for node in nodes if node.marked and (2 * sizes[node] <= sizes[root] or node not in related)}
+    for node in nodes:
+        node.items = [[] if isinstance(item, Node) and item in drop else item for item in node.items]
+
+
 def _measure(root: Node) -> list[Node]:
     """Sum the counts upwards and compute every node's density; children come after parents."""
     nodes = [root]
@@ -186,6 +224,7 @@ def main_text(html: str | None) -> str:
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
+    _drop_marked(builder.root)
     best = max(_measure(builder.root), key=lambda node: node.total)
     path, node = [best], best
     while node.parent:

@@ -53,6 +53,17 @@ def test_skipped_elements_end_without_their_end_tag(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "content-sidebar-wrap", "elementor-widget", "widget"])
+def test_names_of_the_frame_keep_the_article(name):
+    page = f"<div class=menu><a href=/>Home</a></div><div class='{name}'><div>{ARTICLE}</div><div class='share'>Share this</div></div>"
+    assert main_text(page) == TEXT
+    assert main_text(f"<form action=/>{page}</form>") == TEXT
+
+
+def test_long_comments_beside_an_article_are_left_out():
+    assert main_text(f"<article>{ARTICLE}</article><div class=comments>{ARTICLE * 5}</div>") == TEXT
+
+
 def test_table(spark):
     rows = [(1, "u", ARTICLE, 1), (1, "u", ARTICLE, 1), (None, None, None, 2), (3, "v", "<p>" + "word " * 300_000, 3)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
