@@ -93,8 +93,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanou
         late = part.join(new, list(KEY), "left").where("first IS NULL OR doc > first")
         dropped.append(stage(late.select("doc", "text_key", "pos"), "dropped"))
     runs.forget()
+    # Rows that repeat an id and its text list the same positions; each counts once.
     return reduce(DataFrame.unionAll, dropped).groupBy("doc", "text_key").agg(
-        F.array_sort(F.collect_list("pos")).alias("drops")
+        F.array_sort(F.collect_set("pos")).alias("drops")
     )
 
 

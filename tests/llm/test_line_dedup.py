@@ -47,6 +47,13 @@ def test_matches_plain_version(spark, batches):
     assert sorted(map(tuple, got.collect()), key=str) == slow(rows)
 
 
+def test_repeated_rows_lose_the_same_lines(spark):
+    text = "first shared line\nan own line\nsecond shared line\nlast own line"
+    rows = [(1, "first shared line\nsecond shared line", 0)] + [(2, text, 0)] * 3 + [(None, text, 0)] * 2
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string, extra int"))
+    assert sorted(map(tuple, got.collect()), key=str) == slow(rows)
+
+
 def test_empty_table_and_native_plan(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     result = dedup_lines(docs)
