@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartoflux.llm.common import WORD, stage
+from cartoflux.llm.common import WORD, send_if_small, stage
 
 SLICES = 4096  # slices of a source's shuffle that are summed and numbered apart
 
@@ -48,7 +48,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
+def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every document with its place in the mix.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns one row per input row:
@@ -58,10 +58,10 @@ def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
     sizes, is spent at time 1.  A document that is under way then is taken up to
     that word, so each source fills its target.  The order depends on ids, sizes
     and ``seed`` only, so reruns agree.  Null texts and texts without words have
-    size 0 and no passes.
+    size 0 and no passes.  Columns named in ``keep`` are returned as well.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "size")
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("key", key)
+    rows = docs.select(*keep, "doc_id", "source", word_count(F.col("text")).alias("size")).withColumn("key", key)
     rows = stage(rows.withColumn("slice", F.pmod("key", F.lit(SLICES))), "sizes")
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +73,7 @@ def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
     placed = rows.withColumn("upto", F.sum("size").over(within)).alias("r")
     placed = placed.join(
         slices.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.slice") == F.col("s.slice"))
-    ).select("r.doc_id", "r.source", "size", (F.col("offset") + F.col("upto")).alias("end"))
+    ).select(*keep, "r.doc_id", "r.source", "size", (F.col("offset") + F.col("upto")).alias("end"))
     placed = placed.alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
 
     # The mix takes ``round(target)`` words of a source; pass k ends k source sizes later.
@@ -86,7 +86,7 @@ def mix_schedule(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
         ),
     )
     passes = F.filter(passes, lambda p: p["words"] > 0)
-    return placed.select("p.doc_id", "p.source", "size", "source_size", "target", passes.alias("passes"))
+    return placed.select(*keep, "p.doc_id", "p.source", "size", "source_size", "target", passes.alias("passes"))
 
 
 def words_taken(passes: Column) -> Column:
@@ -98,3 +98,28 @@ def mixed_order(schedule: DataFrame) -> DataFrame:
     """The mix itself: one row per document and pass, range-sorted by virtual finish time."""
     taken = schedule.select("doc_id", "source", F.inline("passes"))
     return taken.orderBy("finish", "doc_id", "source")
+
+
+def first_words(text: Column, words: Column) -> Column:
+    """A text up to the end of its ``words``-th word, blanks kept."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, words.cast("int")), "")
+
+
+def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
+    """The documents of the mix: ``docs`` once for each time that the mix takes them, in its order.
+
+    Adds ``pass`` (from 1), ``taken`` (words) and ``finish``, by which the result is
+    range-sorted.  A document that is taken in part keeps its first ``taken`` words.
+    """
+    # Ids may be missing or repeated, so rows get a number that is written with them.
+    rows = stage(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix_rows")
+    schedule = mix_schedule(rows, weights, most, seed, keep=("mix_row",))
+    passes = schedule.select("mix_row", "size", F.posexplode("passes").alias("at", "p")).select(
+        "mix_row", "size", (F.col("at") + 1).alias("pass"), F.col("p.words").alias("taken"), F.col("p.finish").alias("finish")
+    )
+    passes = send_if_small(stage(passes, "mix_passes"), F.lit(64))
+    text = F.when(F.col("taken") < F.col("size"), first_words(F.col("text"), F.col("taken"))).otherwise(F.col("text"))
+    mixed = rows.withColumnRenamed("size", "own_size") if "size" in docs.columns else rows
+    mixed = mixed.join(passes, "mix_row").withColumn("text", text)
+    own = [F.col("own_size").alias("size") if c == "size" else F.col(c) for c in docs.columns]
+    return mixed.select(*own, "pass", "taken", "finish").orderBy("finish", "doc_id", "source", "pass")

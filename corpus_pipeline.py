@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is written
 as Parquet and read again as the next stage's documents.  ``root`` is the folder
-of the other tables.  All stages but the last return the columns of ``docs``.
+of the other tables.  All stages return the columns of ``docs``; the last adds the
+pass, the words taken and the finish time of each document in the mix.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from cartoflux.llm import decontamination, language_id, line_dedup, mixing, simh
 from cartoflux.llm.common import read_table, stage
 
 
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if it has one, computed from the text."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told because they hold no letter."""
     model = language_id.train(docs)
@@ -22,10 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that a document with a smaller id holds; ``n_chars`` follows the text."""
-    kept = line_dedup.dedup_lines(docs)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return _with_length(line_dedup.dedup_lines(docs)).select(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,9 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with the words that a 5:2:1 mix of their sources takes of them."""
-    mixed = mixing.mix_schedule(docs)
-    return mixed.withColumn("taken", mixing.words_taken(F.col("passes")))
+    """The documents that a 5:2:1 mix of the sources takes, repeated and ordered as in the mix."""
+    return _with_length(mixing.mixed_texts(docs))
 
 
 STAGES = [

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cartoflux.llm.mixing import mix_schedule, mixed_order, words_taken
+import corpus_pipeline
+from cartoflux.llm.mixing import mix_schedule, mixed_order, mixed_texts, words_taken
 
 
 def slow_targets(sizes, weights=(5, 2, 1), most=3):
@@ -67,5 +68,15 @@ def test_order_interleaves_and_repeats(spark, rows):
     assert all(abs(half[s] - target[s] / 2) <= 700 for s in half)
 
 
+def test_corpus_stage_returns_the_mix(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size int")
+    expected = [tuple(r) for r in mixed_order(mix_schedule(docs)).collect()]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), str(r.source), r.finish, r.taken) for r in mixed) == sorted((str(a), str(b), c, d) for a, b, c, d in expected)
+    assert [r.finish for r in mixed] == [r[2] for r in expected]
+    assert all(len(r.text.split()) == r.taken > 0 for r in mixed)
+    assert {r["pass"] for r in mixed} == {1, 2, 3} and {r.size for r in mixed} <= {1, 2}
+
+
 def test_empty_table(spark):
     assert mix_schedule(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0
