@@ -138,7 +138,7 @@ def test_albers_known_values(spark):
     assert (row["x"], row["y"]) == pytest.approx((1885428.4, -70817.0), abs=0.1)
 
 
-def _square(low, high):
+def _corner_square(low, high):
     low, high = float(low), float(high)
     return [(low, low), (low, high), (high, high), (high, low), (low, low)]
 
@@ -153,7 +153,7 @@ def test_overlapping_holes_and_replaced_boundaries(spark, scratch_dir):
         return {r["id"]: r["region_id"] for r in rows}
 
     # Two holes overlap between 4 and 5; a point there is in both and stays outside the region.
-    spark.createDataFrame([(0, "a", [[_square(0, 10), _square(3, 5), _square(4, 6)]])], schema).write.parquet(path)
+    spark.createDataFrame([(0, "a", [[_corner_square(0, 10), _corner_square(3, 5), _corner_square(4, 6)]])], schema).write.parquet(path)
     assert found() == {0: None, 1: "a", 2: "a", 3: None}
-    spark.createDataFrame([(0, "b", [[_square(20, 21)]])], schema).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(0, "b", [[_corner_square(20, 21)]])], schema).write.mode("overwrite").parquet(path)
     assert found() == {0: None, 1: None, 2: None, 3: "b"}

@@ -139,7 +139,7 @@ def test_schema_check_rejects_missing_and_mistyped():
 
 def test_orc_round_trip(spark, sf001, scratch_dir):
     entities = tables.map_entities(spark, sf001)
-    path = os.path.join(scratch_dir, "map_entities.parquet")
+    path = os.path.join(scratch_dir, "map_entities.orc")
     entities.write.orc(path)
     back = tables.read_table(spark, scratch_dir, "map_entities", fmt="orc")
     assert back.count() == entities.count()
