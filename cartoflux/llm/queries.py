@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflux.llm import attention_lm, decontamination, html_text, language_id, line_dedup, mixing, search, simhash
+from cartoflux.llm import (
+    attention_lm, decontamination, html_text, language_id, line_dedup, mixing, search, simhash, vector_codes, warc,
+)
 from cartoflux.llm.common import hash_bucket, read_table
+from cartoflux.session import shared_path
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +68,15 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches among all documents for every fiftieth document's whole text."""
     docs = read_table(spark, root, "documents", "doc_id", "text")
     return search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=10)
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of 16 indexes, with its error and its label's."""
+    return vector_codes.compress(read_table(spark, root, "embeddings", "vec_id", "embedding", "label"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All web pages written to archives and read back: size, digest and how each is stored."""
+    path = shared_path(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages", "page_id", "url", "html"), path)
+    return warc.read_pages(spark, path)
