@@ -17,3 +17,14 @@ def with_lookup(df: DataFrame, table: DataFrame, key: str, columns: dict[str, st
     order = F.col(first_by) if first_by else found
     one_each = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min_by(found, order).alias("_found"))
     return df.join(one_each, key, "left").select(*df.columns, "_found.*")
+
+
+BROADCAST_BYTES = 32 << 20  # largest table that is sent to every executor
+
+
+def broadcast_if_small(staged: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark a written table for broadcast if its rows, of about ``row_bytes`` each, are few enough.
+
+    Beyond the bound Spark joins by shuffling both sides, with the same result.
+    """
+    return F.broadcast(staged) if staged.count() * row_bytes <= BROADCAST_BYTES else staged

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartoflux.functions.tags import matching_entries, tag_count, tags_empty, tag_value_in
 from cartoflux.operators import extraction as ex
-from cartoflux.session import shared_path
+from cartoflux.session import shared_path, stage
 from cartoflux.sinks.preview import preview
 from cartoflux.sources import tables
 
@@ -255,3 +255,42 @@ SELECT uid, user, count(*) AS facility_rows, count(DISTINCT (type, id)) AS facil
   count(*) / (SELECT count(*) FROM p) AS share
 FROM p GROUP BY uid, user
 """
+
+
+def facility_complete_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Medical entities of every kind with all they refer to, however deep, written as a table.
+
+    Only relations can refer to relations, so only those are followed round by round, from
+    the newly found ones alone; circles end because nothing new comes in.
+    """
+    entities = tables.map_entities(spark, root).select("type", "id", "tags", "lat", "lon", "nds", "members")
+    medical = entities.where(tag_value_in("tags")).select("type", "id")
+    members = entities.where("type = 'relation'").select("id", F.explode("members").alias("m")).select(
+        "id", F.col("m.type").alias("kind"), F.col("m.ref").alias("ref")
+    )
+    members = stage(members.where("ref IS NOT NULL").distinct(), "relation_members")
+    new = stage(medical.where("type = 'relation'").select("id").distinct(), "relations")
+    chosen = new
+    while not new.isEmpty():
+        below = members.where("kind = 'relation'").join(new, "id", "left_semi").select(F.col("ref").alias("id")).distinct()
+        new = stage(below.join(chosen, "id", "left_anti"), "relations")
+        chosen = stage(chosen.unionAll(new), "relations")
+    parts = members.join(chosen, "id", "left_semi").select(F.col("kind").alias("type"), F.col("ref").alias("id"))
+    keys = stage(medical.unionAll(parts).unionAll(chosen.select(F.lit("relation").alias("type"), "id")).distinct(), "extract_keys")
+    ways = entities.where("type = 'way'").join(keys, ["type", "id"], "left_semi")
+    refs = ways.select(F.lit("node").alias("type"), F.explode("nds.ref").alias("id")).where("id IS NOT NULL")
+    rows = entities.join(keys.unionAll(refs).distinct(), ["type", "id"], "left_semi").dropDuplicates(["type", "id"])
+    out = out or shared_path(spark, "facility_extract")
+    rows.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+FACILITY_COMPLETE_EXTRACT_SQL = f"""
+WITH RECURSIVE link AS (
+  SELECT type, id, 'node' AS kind, unnest(nds).ref AS ref FROM map_entities WHERE type = 'way'
+  UNION SELECT type, id, m.type, m.ref FROM (SELECT type, id, unnest(members) AS m FROM map_entities WHERE type = 'relation')),
+chosen AS (
+  SELECT DISTINCT type, id FROM map_entities WHERE {_MEDICAL}
+  UNION SELECT l.kind, l.ref FROM chosen c JOIN link l ON c.type = l.type AND c.id = l.id WHERE l.ref IS NOT NULL)
+SELECT DISTINCT type, id, tags, lat, lon, nds, members FROM map_entities e SEMI JOIN chosen c ON e.type = c.type AND e.id = c.id
+"""

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from cartoflux.functions.tags import tag_value_in
+from cartoflux.operators.density import attach_regions
+from cartoflux.operators.extraction import DEFAULT_BOX
 from cartoflux.operators.history import latest_versions
-from cartoflux.session import shared_path
+from cartoflux.operators.spatial import assign_regions
+from cartoflux.session import shared_path, stage
 from cartoflux.sources import tables
 
 
@@ -69,3 +74,35 @@ SELECT c.id AS changeset, c.user, c.created_at, c.tags['comment'] AS comment,
   CAST(coalesce(p.relation_versions, 0) AS BIGINT) AS relation_versions
 FROM map_changesets c LEFT JOIN p ON c.id = p.changeset
 """
+
+
+def facility_growth_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct medical facilities per county at the end of every year (UTC) of the history.
+
+    A version counts from its own year until the year before a higher one was made.  Ways
+    meet the nodes whose years overlap theirs, so no year's snapshot is rebuilt.  Only the
+    history of entities that were medical at some time is put in order.
+    """
+    year = F.year(F.to_utc_timestamp("timestamp", F.current_timezone()))
+    history = tables.map_history(spark, root).withColumn("year", year)
+    latest = history.agg(F.max("year")).first()[0]
+    medical = F.col("visible") & tag_value_in("tags")
+    versions = history.where("type <> 'relation'").select("type", "id", "version", "year", medical.alias("medical"), "lat", "lon", "nds")
+    ever = versions.where("medical").select("type", "id").distinct()
+    later = Window.partitionBy("type", "id").orderBy(F.desc("version")).rangeBetween(Window.unboundedPreceding, -1)
+    spans = versions.join(ever, ["type", "id"], "left_semi").dropDuplicates(["type", "id", "version"])
+    spans = spans.withColumn("last", F.coalesce(F.min("year").over(later) - 1, F.lit(latest)))
+    spans = stage(spans.where("medical AND year <= last").select("type", "id", "year", "last", "lat", "lon", "nds"), "facility_years")
+
+    nodes = spans.where("type = 'node'").drop("nds")
+    refs = spans.where("type = 'way'").select("id", "year", "last", F.explode(F.array_distinct("nds.ref")).alias("ref"))
+    at = nodes.select(F.col("id").alias("ref"), F.col("year").alias("from"), F.col("last").alias("to"), "lat", "lon")
+    drawn = refs.join(at, "ref").select(
+        F.lit("way").alias("type"), "id", F.greatest("year", "from").alias("year"), F.least("last", "to").alias("last"), "lat", "lon"
+    )
+    points = nodes.where(DEFAULT_BOX.contains()).unionByName(drawn.where("year <= last"))
+    counties = tables.county_shapes(spark, root)
+    placed = assign_regions(points, counties).where("region_id IS NOT NULL")
+    yearly = placed.select("region_id", "type", "id", F.explode(F.sequence("year", "last")).alias("year")).distinct()
+    counts = yearly.groupBy("year", "region_id").agg(F.count(F.lit(1)).alias("facilities"))
+    return attach_regions(counts, counties, ("name",)).select("year", "region_id", "name", "facilities")

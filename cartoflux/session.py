@@ -9,7 +9,7 @@ import re
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution (runtime join
 # strategy, partition coalescing and skew splitting) and Arrow transfer.
@@ -65,6 +65,13 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back, which cuts its lineage."""
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_KEY = "cartoflux.package.shipped"
 
 
