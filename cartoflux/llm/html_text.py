@@ -3,12 +3,15 @@
 Every node of the page's block structure gets a density: characters per tag,
 lowered where much of the text is links.  The node whose children's densities sum
 highest holds the article.  The lowest density on its path to the body is the
-threshold that text elsewhere on that path must reach to belong to the article.
+threshold that text elsewhere on that path must reach to belong to the article; beside
+the node itself plain text without links belongs to it in any case.  Where that node lies
+in the page's only article (or main) element, the whole element is the article.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -75,10 +78,21 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
         self.links = 0
+        self.open: Counter[str] = Counter()  # open nodes by name, so that none is looked for in vain
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like ``<![if x]>`` mean nothing in HTML and are comments up to the next ``>`` or the page's end."""
+        end = self.parse_bogus_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def _close_to(self, node: Node) -> None:
+        while self.at is not node:
+            self.open[self.at.name] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.at.name == "head" and tag not in HEAD:
-            self.at = self.at.parent
+            self._close_to(self.at.parent)
         if tag in ("html", "body"):
             return
         skipped, marked = self.at.skipped or self._boilerplate(tag, attrs), _marked(tag, attrs)
@@ -93,10 +107,11 @@ class _Builder(HTMLParser):
         if tag not in INLINE and tag not in ISLANDS:
             closes, until = CLOSES.get(tag, ({"p"}, {"td", "th", "li"}))
             node = self.at
-            while node.parent and node.name not in until and node.name not in ISLANDS:
+            while node.parent and node.name not in until and node.name not in ISLANDS and any(self.open[c] for c in ("p", *closes)):
+                up = node.parent
                 if node.name in closes or node.name == "p":
-                    self.at = node.parent
-                node = node.parent
+                    self._close_to(up)
+                node = up
             skipped = self.at.skipped or self._boilerplate(tag, attrs)
         child = Node(tag, self.at, skipped, self.links if skipped or marked else 0)
         child.marked = marked
@@ -107,37 +122,33 @@ class _Builder(HTMLParser):
             self.at.items.append([])  # text before and after stays apart
         if tag not in VOID:
             self.at = child
+            self.open[tag] += 1
 
     def _boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED:
             return True
-        if tag == "header" and not self._inside("article", "main"):
+        if tag == "header" and not self.open["article"] and not self.open["main"]:
             return True
         return tag not in ("article", "main") and any(name == "hidden" for name, _ in attrs)
 
-    def _inside(self, *names: str) -> bool:
-        node = self.at
-        while node and node.name not in names:
-            node = node.parent
-        return node is not None
-
     def handle_endtag(self, tag: str) -> None:
         inline = tag in INLINE
         if inline and not self.at.every:
             if tag == "a":
                 self.links = max(0, self.links - 1)
             return
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or not self.open[tag]:
             return
         node = self.at
         while node.parent and node.name != tag and (node.every or not inline):
             node = node.parent
         if node.parent and node.name == tag:
-            self.at, self.links = node.parent, node.links
+            self._close_to(node.parent)
+            self.links = node.links
 
     def handle_data(self, data: str) -> None:
         if self.at.name == "head" and data.strip():
-            self.at = self.at.parent
+            self._close_to(self.at.parent)
         if self.at.skipped or not data:
             return
         items = self.at.items
@@ -219,13 +230,31 @@ def _blocks(node: Node) -> Iterator[str]:
             yield text
 
 
+def _whole_article(nodes: list[Node], best: Node) -> Node:
+    """The page's only article element, or else its only main element, if ``best`` lies in it; otherwise ``best``."""
+    for name in ("article", "main"):
+        inside, found = set(), []
+        for node in nodes:  # parents first
+            if node.parent in inside:
+                inside.add(node)
+            elif node.name == name and node.chars:
+                inside.add(node)
+                found.append(node)
+        if len(found) == 1 and best in inside:
+            return found[0]
+        if found:
+            return best
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
     _drop_marked(builder.root)
-    best = max(_measure(builder.root), key=lambda node: node.total)
+    nodes = _measure(builder.root)
+    best = _whole_article(nodes, max(nodes, key=lambda node: node.total))
     path, node = [best], best
     while node.parent:
         node = node.parent
@@ -235,7 +264,8 @@ def main_text(html: str | None) -> str:
     texts = list(_blocks(best))
     for inner, outer in zip(path, path[1:]):
         at = next(i for i, item in enumerate(outer.items) if item is inner)
-        dense = [isinstance(item, Node) and item.chars > 0 and item.density >= threshold for item in outer.items]
+        plain = inner is best and best.name not in ("article", "main")
+        dense = [isinstance(item, Node) and item.chars > 0 and (item.density >= threshold or plain and not item.link_chars) for item in outer.items]
         before = [t for item, keep in zip(outer.items[:at], dense) if keep for t in _blocks(item)]
         after = [t for item, keep in zip(outer.items[at + 1 :], dense[at + 1 :]) if keep for t in _blocks(item)]
         texts = before + texts + after

@@ -142,21 +142,26 @@ def _fit(grams: list[np.ndarray], labels: list[str], landmarks: int, ridge: floa
 
 
 def train(
-    labelled: DataFrame, per_language: int = 250, landmarks: int = 160, max_languages: int = 100, ridge: float = 0.01
+    labelled: DataFrame, per_language: int = 250, landmarks: int = 160, texts: int = 25_000, ridge: float = 0.01
 ) -> LanguageModel:
     """Fit a model to ``text`` and ``lang`` of a table; rows with either null are left out.
 
-    The fit uses at most ``per_language`` texts of each of the ``max_languages`` most
-    frequent languages, chosen by a hash of the text, and ``landmarks`` of them as
-    landmarks.  Only the texts' hashed n-grams reach the session.
+    Every language is learned.  The fit uses at most ``per_language`` texts of each, fewer
+    where there would be more than ``texts`` in all, chosen by a hash of the text, and
+    ``landmarks`` of them, shared by all languages, as landmarks.  Only the texts' hashed
+    n-grams reach the session.
     """
     known = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
     by_hash = Window.partitionBy("lang").orderBy("key")
     # Rows are chosen by key alone; their texts are fetched by a join afterwards.
     keys = known.select("lang", F.xxhash64("text").alias("key")).distinct()
-    chosen = keys.join(frequent, "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
-    texts = known.withColumn("key", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "key"]).select("lang", "n", "text")
+    sizes = keys.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    per_language = max(1, min(per_language, texts // max(1, sizes.count())))
+    # Hashes spread evenly, so the lowest ones of a large language lie under a bound that few pass.
+    low = F.col("key") / 2.0**64 + 0.5 <= (3 * per_language + 100) / F.col("size")
+    few = keys.join(F.broadcast(sizes), "lang").where(low)
+    chosen = few.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+    picked = known.withColumn("key", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "key"]).select("lang", "n", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +169,7 @@ def train(
             yield pa.record_batch([batch.column(0), batch.column(1), grams], ["lang", "n", "grams"])
 
     ship_package(labelled.sparkSession)
-    rows = texts.mapInArrow(run, "lang string, n int, grams array<int>").dropDuplicates(["lang", "n"]).toPandas()
+    rows = picked.mapInArrow(run, "lang string, n int, grams array<int>").dropDuplicates(["lang", "n"]).toPandas()
     rows = rows[rows["grams"].map(len) > 0].sort_values(["n", "lang"])
     return _fit([np.asarray(g, np.int32) for g in rows["grams"]], list(rows["lang"]), landmarks, ridge)
 

@@ -110,16 +110,16 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
 
     Adds ``pass`` (from 1), ``taken`` (words) and ``finish``, by which the result is
     range-sorted.  A document that is taken in part keeps its first ``taken`` words.
+    Columns of ``docs`` with these three names are replaced.
     """
     # Ids may be missing or repeated, so rows get a number that is written with them.
-    rows = stage(docs.withColumn("mix_row", F.monotonically_increasing_id()), "mix_rows")
-    schedule = mix_schedule(rows, weights, most, seed, keep=("mix_row",))
+    rows = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("mix_row")), "mix_rows")
+    schedule = mix_schedule(rows.select("mix_row", "doc.doc_id", "doc.text", "doc.source"), weights, most, seed, keep=("mix_row",))
     passes = schedule.select("mix_row", "size", F.posexplode("passes").alias("at", "p")).select(
         "mix_row", "size", (F.col("at") + 1).alias("pass"), F.col("p.words").alias("taken"), F.col("p.finish").alias("finish")
     )
     passes = send_if_small(stage(passes, "mix_passes"), F.lit(64))
-    text = F.when(F.col("taken") < F.col("size"), first_words(F.col("text"), F.col("taken"))).otherwise(F.col("text"))
-    mixed = rows.withColumnRenamed("size", "own_size") if "size" in docs.columns else rows
-    mixed = mixed.join(passes, "mix_row").withColumn("text", text)
-    own = [F.col("own_size").alias("size") if c == "size" else F.col(c) for c in docs.columns]
-    return mixed.select(*own, "pass", "taken", "finish").orderBy("finish", "doc_id", "source", "pass")
+    whole = F.col("doc.text")
+    text = F.when(F.col("taken") < F.col("size"), first_words(whole, F.col("taken"))).otherwise(whole)
+    own = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c not in ("pass", "taken", "finish")]
+    return rows.join(passes, "mix_row").select(*own, "pass", "taken", "finish").orderBy("finish", "doc_id", "source", "pass")

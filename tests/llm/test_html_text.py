@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from cartoflux.llm.html_text import extract_pages, main_text
@@ -71,3 +73,30 @@ def test_table(spark):
     long = ("word " * 300_000).strip()
     assert got == sorted([(1, "u", TEXT, len(TEXT))] * 2 + [(None, None, "", 0), (3, "v", long, len(long))], key=str)
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+LONG = "A long sentence with many plain words that make up a paragraph of the article. " * 4
+
+
+def test_unknown_sections_are_comments():
+    assert main_text("<p>one</p><![foo[ x ]]><p>two two</p><![CDATA[y]]>") == "one\n\ntwo two"
+    assert main_text("<p>one</p><![foo[") == "one"
+
+
+@pytest.mark.parametrize(("page", "starts"), [
+    (f"<nav><a href=x>menu</a></nav><div><div><p>{LONG}</p></div><div><p>Short one.</p></div><div><p>{LONG * 2}</p><p>{LONG}</p></div></div>",
+     ["A long", "Short one.", "A long", "A long"]),
+    (f"<article><section><p>See <a href=x>a linked sentence</a>.</p></section><section><p>{LONG}</p><p>{LONG}</p></section></article>",
+     ["See a linked sentence.", "A long", "A long"]),
+    (f"<div><h1>Title</h1><p>By me</p><div><p>{LONG}</p><p>{LONG}</p></div></div><div><a href=1>x y z</a><a href=2>more of it</a></div>",
+     ["Title", "By me", "A long", "A long"]),
+])
+def test_no_part_of_an_article_is_lost(page, starts):
+    blocks = main_text(page).split("\n\n")
+    assert len(blocks) == len(starts) and all(b.startswith(s) for b, s in zip(blocks, starts))
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.process_time()
+    main_text("<div>" * 20_000 + "</p>" * 20_000)
+    assert time.process_time() - start < 5
