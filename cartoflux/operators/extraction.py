@@ -11,13 +11,10 @@ By default the node branch has no tag test, ways are not clipped to the box,
 ways resolve only through medical nodes and nothing is deduplicated.  Each of
 those choices is a keyword option of :func:`extract_facilities`.
 
-Scale notes: the snapshot is scanned twice, once for medical ways and once for
-nodes (kind filter pushed into the Parquet scan, tag test right after it).  Each
-selected node row carries its roles, and one right outer join with the way
-references on the build side yields both branches, so the node rows - the
-bulk of the table - are read once.  No broadcast is forced: adaptive execution
-broadcasts the references when their measured size allows and otherwise plans
-a sort-merge join with skew splitting on hot ids.
+The snapshot is scanned for medical ways and for nodes, the kind filter pushed into the
+Parquet scan.  Nodes in the box pass straight from a scan with the box pushed down; only
+medical nodes are joined with the medical ways' references.  No broadcast is forced:
+adaptive execution chooses by measured size and splits hot ids otherwise.
 """
 
 from __future__ import annotations

@@ -250,7 +250,7 @@ def synthetic_ranking(
 
 
 # Zero-argument generator functions for SQL: another value in each row, the same in each run
-# over equal partitions, except for UUIDs, which are always new.
+# over equal partitions, except for UUIDs and strings, which are always new.
 SQL_GENERATORS = {
     "randomUUID": ("STRING", "uuid()"),
     "randomString": (

@@ -8,7 +8,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cartoflux.operators.components import connected_components
 from cartoflux.operators.sphere import close_links, nearest, on_sphere
