@@ -16,8 +16,9 @@ from cartoflux.functions.projection import project_geometry
 from cartoflux.operators import density as dn
 from cartoflux.operators import extraction as ex
 from cartoflux.operators import spatial as sp
+from cartoflux.operators.simplify import simplify_regions
 from cartoflux.plans.facilities import FACILITY_EXTRACTION_SQL, FACILITY_EXTRACTION_TAGGED_NODES_SQL
-from cartoflux.session import shared_path
+from cartoflux.session import shared_path, stage
 from cartoflux.sinks.geojson import feature_json, write_feature_collection
 from cartoflux.sinks.partitioned import stamped_prefix
 from cartoflux.sources import tables
@@ -267,6 +268,18 @@ FROM county_shapes c JOIN (
 """
 
 
+def simplified_county_map(spark: SparkSession, root: str, tolerance: float = 5000.0, prefix: str | None = None) -> DataFrame:
+    """Projected counties with far fewer border points, for quick drawing; also written as one GeoJSON collection.
+
+    No dropped point lies more than ``tolerance`` metres from the new border, and neighbours still meet.
+    """
+    counties = simplify_regions(tables.county_shapes(spark, root), tolerance).select("region_id", "name", "geometry")
+    counties = stage(counties, "simplified_counties")
+    features = counties.select("region_id", feature_json(["region_id", "name"]).alias("feature"))
+    write_feature_collection(features, f"{prefix or shared_path(spark, 'simplified_map')}/counties_geojson", order_by="region_id")
+    return counties
+
+
 def _albers_sql(column: str) -> str:
     """DuckDB expression projecting a geometry column with the same formulas."""
     from cartoflux.functions.projection import CONUS_ALBERS, albers_constants

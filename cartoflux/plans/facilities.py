@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartoflux.functions.tags import matching_entries, tag_count, tags_empty, tag_value_in
 from cartoflux.operators import extraction as ex
+from cartoflux.operators.outlines import relation_outlines
 from cartoflux.session import shared_path, stage
 from cartoflux.sinks.preview import preview
 from cartoflux.sources import tables
@@ -294,3 +295,11 @@ chosen AS (
   UNION SELECT l.kind, l.ref FROM chosen c JOIN link l ON c.type = l.type AND c.id = l.id WHERE l.ref IS NOT NULL)
 SELECT DISTINCT type, id, tags, lat, lon, nds, members FROM map_entities e SEMI JOIN chosen c ON e.type = c.type AND e.id = c.id
 """
+
+
+def facility_relation_outlines(spark: SparkSession, root: str) -> DataFrame:
+    """Outlines and holes of medical facilities that are mapped as relations; open ones have no geometry."""
+    entities = tables.map_entities(spark, root)
+    relations = entities.where((F.col("type") == "relation") & tag_value_in("tags")).select("id", "members").dropDuplicates(["id"])
+    ways = entities.where("type = 'way'").select("id", "nds")
+    return relation_outlines(relations, ways, entities.where("type = 'node'").select("id", "lat", "lon"))
