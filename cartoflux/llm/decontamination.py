@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from cartoflux.session import ship_package
 
-Q = 8  # bytes in a q-gram; eight fill one 64-bit number
+Q = 8  # most bytes in a q-gram; eight fill one 64-bit number
 EDIT_SHARE = 0.1  # edits allowed per character of a passage
 TEXT_BLOCK = 1 << 20  # bytes of documents filtered together; longer texts are looked at in overlapping pieces
 ITEM_BLOCK_BYTES = 16 << 20  # passages sent to the workers at once
 FILTER_BITS = 22
-ALIGN_ROWS = 4096  # bands aligned together
+ALIGN_CELLS = 1 << 22  # letters and diagonals of the bands aligned together
 
 _FOLD = bytes(
     code + 32 if 65 <= code <= 90 else code if 97 <= code <= 122 or 48 <= code <= 57 or code >= 128 else 32
@@ -46,29 +46,52 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def allowed_edits(size):
+    """Edits that a folded passage of ``size`` bytes may have."""
+    return np.asarray(size * EDIT_SHARE).astype(np.int64)
+
+
+def gram_size(size: int) -> int:
+    """Bytes in the q-grams of a passage: few enough that one stays whole whatever the allowed edits hit."""
+    return min(Q, size // (int(allowed_edits(size)) + 1))
+
+
 def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
 @dataclass
 class Passages:
-    """Folded passages with an index of their q-grams."""
+    """Folded passages with an index of their q-grams, which are as long as the shortest passage needs."""
 
     ids: list[int]
     texts: list[bytes]
 
     def __post_init__(self):
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
-        # The budget never makes the bound drop below one shared q-gram.
-        self.edits = np.minimum((self.sizes * EDIT_SHARE).astype(np.int64), np.maximum((self.sizes - Q) // Q, 0))
-        self.least = self.sizes - Q + 1 - self.edits * Q
-        grams = [_grams(np.frombuffer(t, np.uint8)) for t in self.texts]
-        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        self.edits = allowed_edits(self.sizes)
+        self.q = min(map(gram_size, self.sizes.tolist()), default=Q)
+        self.mask = np.uint64((1 << 8 * self.q) - 1)
+        self.least = self.sizes - self.q + 1 - self.edits * self.q
+        fill = b"\0" * (Q - self.q)
+        grams = [_grams(np.frombuffer(t + fill, np.uint8)) & self.mask for t in self.texts]
+        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams]).astype(np.int64)
         place = np.concatenate([np.arange(len(g)) for g in grams] + [np.zeros(0, np.int64)])
         every = np.concatenate(grams + [np.zeros(0, np.uint64)])
-        order = np.argsort(every, kind="stable")
-        self.owner, self.place = owner[order].astype(np.int64), place[order].astype(np.int64)
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        # A q-gram that a passage repeats within one step of diagonals gets one wide entry
+        # there, so repetitive texts don't list every pair of places.
+        part = place // (self.edits[owner] + 1)
+        order = np.lexsort((part, owner, every))
+        every, owner, place, part = every[order], owner[order], place[order], part[order]
+        new = np.ones(len(every), bool)
+        new[1:] = (every[1:] != every[:-1]) | (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])
+        first = np.flatnonzero(new)
+        self.wide = np.diff(np.append(first, len(every))) > 1
+        self.owner = owner[first]
+        self.place = np.where(self.wide, part[first] * (self.edits[self.owner] + 1), place[first])
+        self.grams, self.first, self.count = np.unique(every[first], return_index=True, return_counts=True)
+        # More bytes between two texts than any passage has edits, so that none spans both.
+        self.gap = max(Q, int(self.edits.max(initial=0)) + 1)
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[_slots(self.grams)] = True
 
@@ -89,7 +112,7 @@ class Passages:
             text = fold(text)
             for offset in range(0, max(1, len(text) - overlap), TEXT_BLOCK):
                 block.append((row, offset, text[offset : offset + TEXT_BLOCK + overlap]))
-                size += len(block[-1][2])
+                size += len(block[-1][2]) + self.gap - Q
                 if size >= TEXT_BLOCK:
                     flush()
                     size = 0
@@ -100,11 +123,11 @@ class Passages:
         """``(text, passage, distance, at)`` of each passage found in folded texts; ``at`` is a byte near its start."""
         if not len(self.grams):
             return tuple(np.zeros(0, np.int64) for _ in range(4))
-        # Gaps keep q-grams inside one text; the lead keeps all diagonals positive.
-        gap, lead = b"\0" * Q, int(self.sizes.max() + self.edits.max()) + 2
+        # The lead keeps all diagonals positive.
+        gap, lead = b"\0" * self.gap, int(self.sizes.max() + 3 * self.edits.max()) + 3
         data = np.frombuffer(b"\0" * lead + gap.join([*texts, b""]), np.uint8)
-        starts = lead + np.cumsum([0] + [len(t) + Q for t in texts])[:-1]
-        grams = _grams(data)
+        starts = lead + np.cumsum([0] + [len(t) + self.gap for t in texts])[:-1]
+        grams = _grams(data) & self.mask
         at = np.flatnonzero(self.seen[_slots(grams)])
         slot = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[slot] == grams[at]
@@ -119,14 +142,15 @@ class Passages:
         # alignment, at most as many as its edits, lie in one band.
         step = self.edits[item] + 1
         band = diagonal // step
-        keys, counts = np.unique(
-            np.concatenate([item * len(data) + band, item * len(data) + band - 1]), return_counts=True
-        )
+        # A wide entry may lie one step lower, so it counts for a third band.
+        key, wide = item * len(data) + band, self.wide[entry]
+        keys, counts = np.unique(np.concatenate([key, key - 1, key[wide] - 2]), return_counts=True)
         item, band = np.divmod(keys, len(data))
         full = counts >= self.least[item]
         item = item[full]
         low = band[full] * (self.edits[item] + 1)
-        parts = [self._align(data, item[i : i + ALIGN_ROWS], low[i : i + ALIGN_ROWS]) for i in range(0, len(item), ALIGN_ROWS)]
+        rows = max(1, ALIGN_CELLS // int((self.sizes + 2 * self.edits)[item].max(initial=1)))
+        parts = [self._align(data, item[i : i + rows], low[i : i + rows]) for i in range(0, len(item), rows)]
         distance, start = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
         close = distance <= self.edits[item]
         item, start, distance = item[close], start[close], distance[close]
@@ -158,23 +182,25 @@ class Passages:
         return result
 
 
-def _item_blocks(items: DataFrame) -> Iterator[Passages]:
-    """The passages in blocks of bounded size, streamed one after another."""
-    ids, texts, size = [], [], 0
+def _item_blocks(items: DataFrame, min_bytes: int) -> Iterator[Passages]:
+    """The passages in blocks of bounded size and equal q-grams, streamed one after another."""
+    held: dict[int, tuple[list[int], list[bytes]]] = {}
+    size = 0
     for item_id, text in items.select("item_id", F.col("text").cast("binary")).distinct().toLocalIterator():
         folded = fold(text)
-        if item_id is None or len(folded) < Q:
+        if item_id is None or len(folded) < max(1, min_bytes):
             continue
-        if texts and size + len(folded) > ITEM_BLOCK_BYTES:
-            yield Passages(ids, texts)
-            ids, texts, size = [], [], 0
+        if held and size + len(folded) > ITEM_BLOCK_BYTES:
+            yield from (Passages(*block) for block in held.values())
+            held, size = {}, 0
+        ids, texts = held.setdefault(gram_size(len(folded)), ([], []))
         ids.append(item_id)
         texts.append(folded)
         size += len(folded)
-    yield Passages(ids, texts)
+    yield from (Passages(*block) for block in held.values() or [([], [])])
 
 
-def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, min_bytes: int = 8) -> DataFrame:
     """Benchmark passages that documents hold, with at most one edit in ten characters.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.  Texts
@@ -183,14 +209,15 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``edits`` (fewest found) and ``at`` (bytes into the folded text, near the start).
 
     Null and empty texts match nothing, nor do passages that have no ``item_id`` or
-    are shorter than one q-gram of eight characters.  Many passages are sent to the
+    fewer than ``min_bytes`` folded bytes: a word or two occur anywhere and tell nothing
+    about a document's origin; 1 searches for all.  Many passages are sent to the
     workers in blocks of bounded size, each compared with all documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     found = None
-    for passages in _item_blocks(items):
+    for passages in _item_blocks(items, min_bytes):
         shared = spark.sparkContext.broadcast(passages)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def test_matches_full_alignment(spark, tables, block, monkeypatch):
     for row, (_, text) in enumerate(docs):
         for item, passage in enumerate(best.texts):
             edits = least_edits(passage, fold((text or "").encode()))
-            if edits <= best.edits[item]:
+            if edits <= len(passage) // 10:
                 expected[row, item] = edits
     assert {k: v[0] for k, v in hits.items()} == expected
     assert 15 < len(expected) < 33
@@ -68,3 +68,30 @@ def test_table_of_matches(spark, tables):
     assert all(r.edits <= EDIT_SHARE * max(len(t or "") for _, t in items) for r in rows)
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert find_passages(frame, nothing).count() == 0
+
+
+def test_short_passages(spark):
+    """Every length from one byte on, with as many edits as it allows and with one more."""
+    rng = random.Random(3)
+    items, docs, expected = [], [], set()
+    for size in range(1, 48):
+        passage = "".join(rng.sample("abcdefghijklmnopqrstuvwxyz0123456789" * 2, size))
+        items.append((size, passage))
+        for more in (0, 1):
+            own, edits = list(passage), size // 10 + more
+            for i in range(edits):
+                own[(2 * i + 1) * size // (2 * edits)] = "_"
+            docs.append((2 * size + more, "~ " + "".join(own) + " ~"))
+    for doc, text in docs:
+        expected |= {(doc, item) for item, p in items if least_edits(p.encode(), fold(text.encode())) <= len(p) // 10}
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    passages = spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_passages(frame, passages, 1).collect()} == expected
+    assert {(r.doc_id, r.item_id) for r in find_passages(frame, passages).collect()} == {(d, i) for d, i in expected if i >= 8}
+
+
+def test_repetitive_text():
+    """One character repeated in a passage and many thousand times in a text."""
+    passages = decontamination.Passages([1, 2], [fold(b"0 " * 1000), fold(b"ab " * 30)])
+    found = passages.search([b"0 " * 50_000, b"0 " * 890, b"0 " * 910, b"x " + b"ab " * 28])
+    assert {k: v[0] for k, v in found.items()} == {(0, 0): 0, (2, 0): 180, (3, 1): 5}
