@@ -1,15 +1,18 @@
 """Near-duplicate groups by SimHash fingerprints and a vantage-point tree.
 
-Fingerprints closer than a few bits are found exactly.  A small tree built from
-a bounded sample splits the fingerprint space by Hamming distance to vantage
-points; every fingerprint lives in one shard and also visits the shards that
-its search ball overlaps by the triangle inequality.  Each shard is searched
-with a tree of its own and returns links that span its groups, never all pairs.
+Fingerprints closer than a few bits are found exactly.  Their bits are cut into two
+more parts than may differ, so close fingerprints are at distance zero in at least two
+parts and meet in the block of those; blocks stay small as the corpus grows.  A block
+that is large all the same is split by a vantage-point tree: every fingerprint
+lives in one shard and also visits the shards that its search ball overlaps by the
+triangle inequality.  Blocks and shards are searched with trees of their own and return
+links that span their groups, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,8 +26,9 @@ from cartoflux.operators.components import connected_components
 from cartoflux.session import ship_package
 
 SAMPLE_ROWS = 8192  # fingerprints that shape the shard tree
-SHARD_ROWS = 40_000  # fingerprints that a shard should hold
-LEAF_ROWS = 256  # fingerprints compared directly in a shard's own tree
+SHARD_ROWS = 40_000  # fingerprints that a task searches together; larger blocks are split
+LEAF_ROWS = 256  # fingerprints compared directly, without a tree
+SHARED_PARTS = 2  # parts in which the fingerprints of a block agree
 PAIR_BLOCK = 1 << 20  # comparisons held in memory at once
 HASH_BLOCK = 1 << 16  # shingle hashes whose bits are counted at once
 
@@ -179,6 +183,38 @@ def link_within(points: np.ndarray, home: np.ndarray, bits: int) -> np.ndarray:
     return forest.roots(np.arange(len(points)))
 
 
+def block_masks(bits: int) -> list[int]:
+    """Masks, as signed integers, of which at least one hides all differences of up to ``bits`` bits."""
+    parts = min(64, bits + SHARED_PARTS)
+    edges = [64 * i // parts for i in range(parts + 1)]
+    spans = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [int(np.uint64(sum(own)).view(np.int64)) for own in combinations(spans, max(0, parts - bits))]
+
+
+def link_blocks(points: np.ndarray, block: np.ndarray, home: np.ndarray, bits: int) -> np.ndarray:
+    """For each point the position of its group's first point, where only points of one ``block`` are linked.
+
+    ``block`` is ascending.
+    """
+    forest = _Forest(len(points))
+    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]][: len(block)])
+    sizes = np.diff(np.append(starts, len(block)))
+    for start, size in zip(starts[sizes > LEAF_ROWS].tolist(), sizes[sizes > LEAF_ROWS].tolist()):
+        own = slice(start, start + size)
+        forest.parent[own] = start + link_within(points[own], home[own], bits)
+    # All small blocks at once: each point meets the next one, the one after it, and so on.
+    left = np.repeat(np.where(sizes > LEAF_ROWS, 0, starts + sizes), sizes)
+    rows = np.arange(len(points))
+    for step in range(1, LEAF_ROWS):
+        rows = rows[rows + step < left[rows]]
+        if not len(rows):
+            break
+        near = np.bitwise_count(points[rows] ^ points[rows + step]) <= bits
+        near &= home[rows] | home[rows + step]
+        forest.link(rows[near], rows[near] + step)
+    return forest.roots(np.arange(len(points)))
+
+
 def near_links(prints: DataFrame, bits: int = 4) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints at most ``bits`` apart.
 
@@ -187,28 +223,39 @@ def near_links(prints: DataFrame, bits: int = 4) -> DataFrame:
     close fingerprints joins them.
     """
     spark = prints.sparkSession
+    ship_package(spark)
+    masks, total = block_masks(bits), prints.count()
+    keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)]
+    blocks = prints.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
+    large = stage(blocks.groupBy("block").count().where(F.col("count") > SHARD_ROWS).select("block"), "large_blocks")
+    sent = send_if_small(large, F.lit(16))
+
     sample = [r[0] for r in prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE_ROWS).select("fingerprint").collect()]
-    shards = -(-prints.count() // SHARD_ROWS)
-    tree = build_shards(np.array(sample, np.int64).view(np.uint64), max(1, shards))
+    tree = build_shards(np.array(sample, np.int64).view(np.uint64), max(1, -(-total // SHARD_ROWS)))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            for shard, rows, home in route(tree, points, bits):
-                yield pa.record_batch(
-                    [pa.array(np.full(len(rows), shard, np.int32)), pa.array(points[rows].view(np.int64)), pa.array(home)],
-                    ["shard", "fingerprint", "home"],
-                )
+            points, block = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+            for shard, rows, home in route(tree, points.view(np.uint64), bits):
+                columns = [pa.array(points[rows]), pa.array(block[rows]), pa.array(np.full(len(rows), shard)), pa.array(home)]
+                yield pa.record_batch(columns, ["fingerprint", "block", "shard", "home"])
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("block", kind="stable")
         points = group["fingerprint"].to_numpy(np.int64)
-        root = link_within(points.view(np.uint64), group["home"].to_numpy(bool), bits)
+        root = link_blocks(points.view(np.uint64), group["block"].to_numpy(np.int64), group["home"].to_numpy(bool), bits)
         moved = root != np.arange(len(root))
         return pd.DataFrame({"a": points[moved], "b": points[root[moved]]})
 
-    ship_package(spark)
-    dealt = prints.select("fingerprint").mapInArrow(deal, "shard int, fingerprint bigint, home boolean")
-    return dealt.groupBy("shard").applyInPandas(search, "a bigint, b bigint")
+    tasks = -(-total * len(masks) // SHARD_ROWS) + 1
+    small = blocks.join(sent, "block", "left_anti").select(
+        "fingerprint", "block", F.pmod("block", F.lit(tasks)).alias("task"), F.lit(True).alias("home")
+    )
+    parts = blocks.join(sent, "block", "left_semi").select("fingerprint", "block").mapInArrow(
+        split, "fingerprint bigint, block bigint, shard bigint, home boolean"
+    )
+    parts = parts.select("fingerprint", "block", F.xxhash64("block", "shard").alias("task"), "home")
+    return small.unionAll(parts).groupBy("task").applyInPandas(search, "a bigint, b bigint")
 
 
 def _grouped(docs: DataFrame, shingle: int, bits: int) -> DataFrame:

@@ -59,9 +59,9 @@ def rows():
     return found + [(None, texts[0]), (None, "only without an id here"), found[5], found[5]]
 
 
-@pytest.mark.parametrize("bits", [0, 4, 9])
-def test_groups_match_all_pairs(spark, rows, bits, monkeypatch):
-    monkeypatch.setattr(simhash, "SHARD_ROWS", 40)  # several shards
+@pytest.mark.parametrize("bits, shard", [(0, 40), (4, 40), (4, 3), (9, 40)])
+def test_groups_match_all_pairs(spark, rows, bits, shard, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", shard)  # several tasks, and large blocks that are split
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], SCHEMA)
     got = simhash.near_duplicate_groups(docs, 4, bits).collect()
     assert sorted(map(tuple, got), key=str) == slow_groups(rows, bits)
@@ -85,6 +85,25 @@ def test_links_of_clustered_fingerprints_lose_nothing():
     assert (forest.roots(every.copy()) == expected.roots(every.copy())).all()
 
 
+@pytest.mark.parametrize("leaf", [4, 256])
+def test_blocks_lose_no_link(leaf, monkeypatch):
+    monkeypatch.setattr(simhash, "LEAF_ROWS", leaf)
+    rng = np.random.default_rng(2)
+    centre = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    points = [centre]
+    for _ in range(12):
+        points.append(points[-1] ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (4, 200), dtype=np.uint64)))
+    points = np.unique(np.concatenate(points))
+    forest, expected = simhash._Forest(len(points)), simhash._Forest(len(points))
+    for mask in simhash.block_masks(4):
+        block = points & np.int64(mask).view(np.uint64)
+        order = np.argsort(block, kind="stable")
+        forest.link(order, order[simhash.link_blocks(points[order], block[order], np.ones(len(points), bool), 4)])
+    expected.link(*np.nonzero(np.bitwise_count(points[:, None] ^ points[None, :]) <= 4))
+    every = np.arange(len(points))
+    assert (forest.roots(every.copy()) == expected.roots(every.copy())).all()
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     # The same id with another text is another document.
     rows = rows + [(rows[0][0], "another text of an id that is taken by now")]
