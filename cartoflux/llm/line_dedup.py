@@ -19,6 +19,8 @@ from cartoflux.session import shared_path
 
 BLANKS = " \t\n\x0b\x0c\r"
 KEY = ("h1", "h2")
+SAMPLE_LINES = 1_000_000  # lines looked at to find the very common ones
+COMMON_COUNT = 100  # times that a very common line occurs among those, so at most about 10,000 are
 
 
 class LineRuns:
@@ -68,6 +70,16 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def common_keys(keyed: DataFrame) -> DataFrame:
+    """Keys of very common lines, at most about ``SAMPLE_LINES / COMMON_COUNT``.
+
+    They only decide which rows are joined in place instead of all going to one task.
+    """
+    share = min(1.0, SAMPLE_LINES / max(1, keyed.count()))
+    seen = keyed.select(*KEY).sample(fraction=share, seed=1).groupBy(*KEY).count()
+    return F.broadcast(stage(seen.where(F.col("count") >= COMMON_COUNT).select(*KEY), "common_lines"))
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout: int = 2) -> DataFrame:
     """Positions of the lines to drop: ``(first, text_key, drops)``, one row per document that loses any.
 
@@ -86,11 +98,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanou
         "batch", "doc", "text_key", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
     )
     keyed = stage(keyed, "lines")
-    runs, dropped = LineRuns(spark, fanout), []
+    runs, dropped, common = LineRuns(spark, fanout), [], common_keys(keyed)
     for number in range(len(set(bounds)) + 1):
         part = keyed.where(F.col("batch") == number)
         new = runs.add(runs.unseen(part.groupBy(*KEY).agg(F.min("doc").alias("first"))))
-        late = part.join(new, list(KEY), "left").where("first IS NULL OR doc > first")
+        often = part.join(common, list(KEY), "left_semi").join(F.broadcast(new.join(common, list(KEY), "left_semi")), list(KEY), "left")
+        others = part.join(common, list(KEY), "left_anti").join(new, list(KEY), "left")
+        late = often.unionByName(others).where("first IS NULL OR doc > first")
         dropped.append(stage(late.select("doc", "text_key", "pos"), "dropped"))
     runs.forget()
     # Rows that repeat an id and its text list the same positions; each counts once.

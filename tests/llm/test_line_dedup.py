@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from cartoflux.llm import line_dedup
 from cartoflux.llm.line_dedup import dedup_lines
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -30,8 +31,9 @@ def slow(rows, min_chars=10):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_matches_plain_version(spark, batches):
+@pytest.mark.parametrize("batches, common", [(1, 100), (5, 100), (5, 12)])
+def test_matches_plain_version(spark, batches, common, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COMMON_COUNT", common)  # at 12, some lines are very common
     rng = random.Random(5)
     pool = [f"a shared line number {i}" for i in range(40)] + ["short", "", "Ünïcode line ÀB", "ünïcode line Àb", "ten chars!", "nine char"]
     rows = []
