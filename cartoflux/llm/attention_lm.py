@@ -4,7 +4,7 @@ Texts are word sequences, A-Z lower-cased, each word split into the subwords of
 given vocabulary.  The model predicts the class of the next subword, then the
 subword within its class.  Counts over all training documents give the classes and
 a table of class pairs; self-attention, begun on a small sample and then trained by
-every task on windows of all its texts, adds what the wider context tells.  A known
+every task on all windows of its texts, adds what the wider context tells.  A known
 word's probability is a mix of two: the class of its first subword, then its share of the
 words that begin so; and its subwords with a word's end after them.  Spellings weigh as much as words that training
 texts hold only once, which is how often new ones are to be expected.
@@ -33,7 +33,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 OWN, SHARED = 96, 32  # frequent subwords with a class of their own; classes of all others
 CLASSES = OWN + SHARED
 WIDTH, WINDOW, STEP = 16, 64, 32  # a window's last STEP subwords are scored
-TRAIN_EVERY = 16  # one window in so many trains the attention, and at least one of every text
 SAMPLE_WINDOWS = 6000  # windows that give the attention its start
 FREQUENT_WORDS = 200_000  # word counts sent to the workers; rarer words are joined
 CACHED_WORDS = 300_000
@@ -102,14 +101,15 @@ class Scorer:
         """
         given, wanted, _ = self.windows(subwords)
         parts, begins = [], []
-        for at in range(0, len(given), 16):  # few windows, which the processor's cache holds
-            logits, _ = forward(self.weights, self.pairs, given[at : at + 16], STEP)
-            want = wanted[at : at + 16]
-            picked = np.take_along_axis(logits, np.maximum(want, 0)[..., None].astype(np.int64), -1)[..., 0]
-            np.exp(logits, out=logits)
-            total = np.log(logits.sum(-1))
-            parts.append((picked - total)[want >= 0])
-            begins.append((np.log(logits @ self.begins) - total)[want >= 0])
+        sums = np.stack([np.ones(CLASSES), self.begins], 1).astype(np.float32)
+        for at in range(0, len(given), 32):  # few windows, which the processor's cache holds
+            logits = forward(self.weights, self.pairs, given[at : at + 32], STEP)[0].reshape(-1, CLASSES)
+            want = wanted[at : at + 32].ravel()
+            real = want >= 0
+            picked = logits[np.arange(len(want)), want]
+            total, begun = np.log(np.exp(logits, out=logits) @ sums).T
+            parts.append((picked - total)[real])
+            begins.append((begun - total)[real])
         return np.concatenate(parts) + self.within[np.concatenate(subwords)], np.concatenate(begins)
 
     def log_words(self, subwords: list[np.ndarray], first: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,16 +132,20 @@ class Scorer:
 
 def forward(w: dict[str, np.ndarray], pairs: np.ndarray, given: np.ndarray, last: int) -> tuple[np.ndarray, tuple]:
     """Logits of the next class for the last places of each window, and what training needs again."""
-    x = w["classes"][given] + w["places"]
+    n = len(given)
+    x = np.take(w["classes"], given, axis=0) + w["places"]
     asked = x[:, -last:]
-    q, k, v = asked @ w["query"], x @ w["key"], x @ w["value"]
-    scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-    visible = np.tri(last, WINDOW, WINDOW - last, dtype=bool) & (given >= 0)[:, None, :]
-    scores = np.where(visible, np.clip(scores, -30, 30), np.float32(-1e9))
-    attention = np.exp(scores)
-    attention /= attention.sum(-1, keepdims=True) + np.float32(1e-9)
+    q = (asked.reshape(-1, WIDTH) @ (w["query"] / np.float32(np.sqrt(WIDTH)))).reshape(n, last, WIDTH)
+    k, v = ((x.reshape(-1, WIDTH) @ w[name]).reshape(n, WINDOW, WIDTH) for name in ("key", "value"))
+    attention = q @ k.transpose(0, 2, 1)
+    np.exp(np.clip(attention, -30, 30, out=attention), out=attention)
+    attention *= np.tri(last, WINDOW, WINDOW - last, dtype=np.float32)
+    if given.min(initial=0) < 0:
+        attention *= (given >= 0)[:, None, :]
+    attention /= (attention @ np.ones(WINDOW, np.float32) + np.float32(1e-9))[..., None]
     hidden = asked + attention @ v
-    logits = hidden @ w["out"] + pairs[given[:, -last:]]
+    logits = np.take(pairs, given[:, -last:], axis=0)
+    logits += (hidden.reshape(-1, WIDTH) @ w["out"]).reshape(logits.shape)
     return logits, (x, q, k, v, attention, hidden)
 
 
@@ -160,26 +164,26 @@ def train_attention(pairs: np.ndarray, given: np.ndarray, wanted: np.ndarray, ro
         for at in range(0, len(order), batch):
             own, want = given[order[at : at + batch]], wanted[order[at : at + batch]]
             logits, (x, q, k, v, attention, hidden) = forward(w, pairs, own, STEP)
-            error = np.exp(logits - logits.max(-1, keepdims=True))
-            error /= error.sum(-1, keepdims=True)
-            real = want >= 0
-            i, j = np.nonzero(real)
-            error[i, j, want[i, j]] -= 1
-            error *= real[..., None] / np.float32(max(1, real.sum()))
-            d_hidden = error @ w["out"].T
-            d_attention = d_hidden @ v.transpose(0, 2, 1)
-            d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-            d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_hidden
+            error, want = np.exp(logits, out=logits).reshape(-1, CLASSES), want.ravel()
+            real = (want >= 0) / np.float32(max(1, (want >= 0).sum()))
+            error *= (real / (error @ np.ones(CLASSES, np.float32)))[:, None]
+            error[np.arange(len(want)), want] -= real  # nothing at gaps
             flat = lambda a: a.reshape(-1, a.shape[-1])
+            d_hidden = (error @ w["out"].T).reshape(hidden.shape)
+            d_scores = d_hidden @ v.transpose(0, 2, 1)
+            d_scores -= np.einsum("bij,bij->bi", d_hidden, hidden - x[:, -STEP:])[..., None]
+            d_scores *= attention
+            d_q = (d_scores @ k) / np.float32(np.sqrt(WIDTH))
+            d_k, d_v = d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_hidden
             place = own.ravel() % (CLASSES + 1)  # gaps have the last row
-            d_x = d_k @ w["key"].T + d_v @ w["value"].T
-            d_x[:, -STEP:] += d_hidden + d_q @ w["query"].T
+            d_x = (flat(d_k) @ w["key"].T + flat(d_v) @ w["value"].T).reshape(x.shape)
+            d_x[:, -STEP:] += d_hidden + (flat(d_q) @ w["query"].T).reshape(d_q.shape)
             grads = {
                 "places": d_x.sum(0),
                 "query": flat(x[:, -STEP:]).T @ flat(d_q),
                 "key": flat(x).T @ flat(d_k),
                 "value": flat(x).T @ flat(d_v),
-                "out": flat(hidden).T @ flat(error),
+                "out": flat(hidden).T @ error,
                 "classes": np.stack([np.bincount(place, column, CLASSES + 1) for column in flat(d_x).T], 1),
             }
             step += 1
@@ -272,19 +276,14 @@ def fit(training: DataFrame, words: DataFrame, ranks) -> Scorer:
 
 
 def _train_on_all(training: DataFrame, model: Scorer, ranks) -> dict[str, np.ndarray]:
-    """Weights after one pass over all texts: each task's own, averaged by its number of windows."""
+    """Weights after one pass over every window of all texts: each task's own, averaged by its number of windows."""
     shared = training.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, own = Subwords(ranks.value), shared.value
         weights, windows = own.weights, 0
         for block in text_blocks(batches):
-            texts = _subwords(split, *split_words(block.column(0)))[0]
-            given, wanted, owner = own.windows(texts)
-            sizes, blocks = np.array([len(t) for t in texts]), np.bincount(owner)
-            nth = np.arange(len(owner)) - (np.cumsum(blocks) - blocks)[owner]
-            chosen = nth % TRAIN_EVERY == (sizes % np.minimum(blocks, TRAIN_EVERY))[owner]
-            given, wanted = given[chosen], wanted[chosen]
+            given, wanted, _ = own.windows(_subwords(split, *split_words(block.column(0)))[0])
             weights = train_attention(own.pairs, given, wanted, rounds=1, batch=64, rate=0.002, start=weights)
             windows += len(given)
         if windows:

@@ -53,6 +53,21 @@ def test_attention_learns_from_documents_outside_the_sample(spark, monkeypatch):
     assert attention_lm.fit(docs, attention_lm.count_words(docs), ranks).weights["out"].any()
 
 
+def test_every_window_trains_the_attention(spark, monkeypatch):
+    """Each text's subwords, ends included, are wanted once in the pass over all documents."""
+    texts = ["one two three four " * 200, "five", ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+    model = attention_lm.fit(docs, attention_lm.count_words(docs), ranks)
+
+    def count(pairs, given, wanted, start, **_):
+        return {name: np.full_like(value, (wanted >= 0).sum()) for name, value in start.items()}
+
+    monkeypatch.setattr(attention_lm, "train_attention", count)
+    assert attention_lm._train_on_all(docs, model, ranks)["out"].max() == 801 + 2 + 1
+
+
 def test_each_subword_is_scored_once_with_its_context():
     rng = np.random.default_rng(0)
     weights = {n: rng.standard_normal(s).astype(np.float32) * 0.3 for n, s in {"classes": (CLASSES + 1, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}.items()}
