@@ -18,6 +18,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,21 +133,26 @@ class Scorer:
 
 def forward(w: dict[str, np.ndarray], pairs: np.ndarray, given: np.ndarray, last: int) -> tuple[np.ndarray, tuple]:
     """Logits of the next class for the last places of each window, and what training needs again."""
-    n = len(given)
-    x = np.take(w["classes"], given, axis=0) + w["places"]
+    n, given = len(given), given.astype(np.intp)
+    x = np.take(w["classes"], given, axis=0)
+    x += w["places"]
     asked = x[:, -last:]
     q = (asked.reshape(-1, WIDTH) @ (w["query"] / np.float32(np.sqrt(WIDTH)))).reshape(n, last, WIDTH)
-    k, v = ((x.reshape(-1, WIDTH) @ w[name]).reshape(n, WINDOW, WIDTH) for name in ("key", "value"))
-    attention = q @ k.transpose(0, 2, 1)
+    v = (x.reshape(-1, WIDTH) @ w["value"]).reshape(n, WINDOW, WIDTH)
+    k = (w["key"].T @ x.reshape(-1, WIDTH).T).reshape(WIDTH, n, WINDOW).transpose(1, 0, 2)  # places last, as the product needs them
+    attention = q @ k
     np.exp(np.clip(attention, -30, 30, out=attention), out=attention)
-    attention *= np.tri(last, WINDOW, WINDOW - last, dtype=np.float32)
-    if given.min(initial=0) < 0:
-        attention *= (given >= 0)[:, None, :]
-    attention /= (attention @ np.ones(WINDOW, np.float32) + np.float32(1e-9))[..., None]
-    hidden = asked + attention @ v
-    logits = np.take(pairs, given[:, -last:], axis=0)
-    logits += (hidden.reshape(-1, WIDTH) @ w["out"]).reshape(logits.shape)
-    return logits, (x, q, k, v, attention, hidden)
+    attention[:, :, -last:] *= np.tri(last, dtype=np.float32)
+    gaps = np.flatnonzero((given < 0).any(axis=1))
+    attention[gaps] *= (given[gaps] >= 0)[:, None, :]
+    # The narrow results are divided by the attention's sums, not the wide attention itself.
+    share = 1 / (attention @ np.ones(WINDOW, np.float32) + np.float32(1e-9))[..., None]
+    hidden = attention @ v
+    hidden *= share
+    hidden += asked
+    logits = (hidden.reshape(-1, WIDTH) @ w["out"]).reshape(n, last, CLASSES)
+    logits += np.take(pairs, given[:, -last:], axis=0)
+    return logits, (x, q, k, v, attention, share, hidden)
 
 
 def train_attention(pairs: np.ndarray, given: np.ndarray, wanted: np.ndarray, rounds: int = 4, batch: int = 16, rate: float = 0.02, start: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
@@ -157,41 +163,48 @@ def train_attention(pairs: np.ndarray, given: np.ndarray, wanted: np.ndarray, ro
     w["out"] *= 0
     if start:
         w = {name: value.copy() for name, value in start.items()}
-    first, second = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
+    # All weights are parts of one array, which each step changes at once.
+    every = np.concatenate([value.ravel() for value in w.values()])
+    ends = np.cumsum([value.size for value in w.values()])[:-1]
+    w = {name: part.reshape(shapes[name]) for name, part in zip(w, np.split(every, ends))}
+    first, second = np.zeros_like(every), np.zeros_like(every)
+    flat = lambda a: a.reshape(-1, a.shape[-1])
+    product = lambda a, b: (a.transpose(0, 2, 1) @ b).sum(0)
     step, steps = 0, rounds * -(-len(given) // batch)
     for _ in range(rounds):
         order = rng.permutation(len(given))
         for at in range(0, len(order), batch):
-            own, want = given[order[at : at + batch]], wanted[order[at : at + batch]]
-            logits, (x, q, k, v, attention, hidden) = forward(w, pairs, own, STEP)
-            error, want = np.exp(logits, out=logits).reshape(-1, CLASSES), want.ravel()
-            real = (want >= 0) / np.float32(max(1, (want >= 0).sum()))
-            error *= (real / (error @ np.ones(CLASSES, np.float32)))[:, None]
-            error[np.arange(len(want)), want] -= real  # nothing at gaps
-            flat = lambda a: a.reshape(-1, a.shape[-1])
-            d_hidden = (error @ w["out"].T).reshape(hidden.shape)
-            d_scores = d_hidden @ v.transpose(0, 2, 1)
-            d_scores -= np.einsum("bij,bij->bi", d_hidden, hidden - x[:, -STEP:])[..., None]
+            own, want = given[order[at : at + batch]], wanted[order[at : at + batch]].ravel()
+            logits, (x, q, k, v, attention, share, hidden) = forward(w, pairs, own, STEP)
+            error = flat(np.exp(logits, out=logits))
+            total = error @ np.ones(CLASSES, np.float32)
+            error[np.arange(len(want)), want] -= total
+            real = want >= 0
+            scale = (real / (total * max(1, real.sum()))).astype(np.float32).reshape(len(own), STEP, 1)  # nothing at gaps
+            d_hidden = (error @ w["out"].T).reshape(hidden.shape) * scale
+            d_context = d_hidden * share
+            d_scores = d_context @ v.transpose(0, 2, 1)
+            d_scores -= np.einsum("bij,bij->bi", d_context, hidden - x[:, -STEP:])[..., None]
             d_scores *= attention
-            d_q = (d_scores @ k) / np.float32(np.sqrt(WIDTH))
-            d_k, d_v = d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_hidden
-            place = own.ravel() % (CLASSES + 1)  # gaps have the last row
+            d_q = (d_scores @ k.transpose(0, 2, 1)) / np.float32(np.sqrt(WIDTH))
+            d_k, d_v = d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_context
+            place = (own.reshape(-1, 1) % (CLASSES + 1)) * WIDTH + np.arange(WIDTH)  # gaps have the last row
             d_x = (flat(d_k) @ w["key"].T + flat(d_v) @ w["value"].T).reshape(x.shape)
             d_x[:, -STEP:] += d_hidden + (flat(d_q) @ w["query"].T).reshape(d_q.shape)
             grads = {
                 "places": d_x.sum(0),
-                "query": flat(x[:, -STEP:]).T @ flat(d_q),
-                "key": flat(x).T @ flat(d_k),
-                "value": flat(x).T @ flat(d_v),
-                "out": flat(hidden).T @ error,
-                "classes": np.stack([np.bincount(place, column, CLASSES + 1) for column in flat(d_x).T], 1),
+                "query": product(x[:, -STEP:], d_q),
+                "key": product(x, d_k),
+                "value": product(x, d_v),
+                "out": product(hidden * scale, logits),
+                "classes": np.bincount(place.ravel(), d_x.ravel(), (CLASSES + 1) * WIDTH),
             }
+            grad = np.concatenate([grads[name].ravel() for name in w], dtype=np.float32)
             step += 1
-            for name, grad in grads.items():
-                first[name] += 0.1 * (grad - first[name])
-                second[name] += 0.01 * (grad * grad - second[name])
-                size = np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8
-                w[name] -= (rate * (1 - step / (steps + 1)) * first[name] / (1 - 0.9**step) / size).astype(np.float32)
+            first += 0.1 * (grad - first)
+            second += 0.01 * (grad * grad - second)
+            size = np.sqrt(second / (1 - 0.99**step)) + 1e-8
+            every -= rate * (1 - step / (steps + 1)) / (1 - 0.9**step) * first / size
     return w
 
 
@@ -304,9 +317,9 @@ def _subwords(split: Subwords, words: pa.Array, counts: np.ndarray) -> tuple[lis
     """Subwords of each text, the distinct words, each word's number among them and its first subword's place."""
     coded = words.dictionary_encode()
     distinct, number = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-    parts = [split.of(word) for word in distinct]
-    sizes = np.array([len(p) for p in parts], np.int64)
-    flat = np.array([s for p in parts for s in p], np.int64)
+    parts = [found or split.of(word) for word, found in zip(distinct, map(split.known.get, distinct))]
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    flat = np.fromiter(chain.from_iterable(parts), np.int64, sizes.sum())
     own = sizes[number]
     ends = np.cumsum(own)
     every = flat[np.repeat((np.cumsum(sizes) - sizes)[number] - (ends - own), own) + np.arange(own.sum())]
